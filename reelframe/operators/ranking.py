@@ -55,23 +55,21 @@ def dense_rank_bounded(
 ) -> DataFrame:
     """Dense rank of ``value`` over all rows, for a column with few distinct values.
 
-    The distinct values are aggregated (partially, per task), ranked in one
-    small window and broadcast back with a null-safe join.  Use only where the
-    value domain is bounded by construction, e.g. a rating rounded to one
-    decimal place has at most 91 values plus null.
+    A global window would move every row into one task.  Instead the distinct
+    values are aggregated (partially, per task), ranked in one small window and
+    broadcast back with a null-safe join.  Use only where the value domain is
+    bounded by construction: a rating rounded to one decimal place has at most
+    91 values plus null, so the broadcast side never grows with the data.
     """
-    if descending:
-        order = F.desc_nulls_last(value) if nulls_last else F.desc_nulls_first(value)
-    else:
-        order = F.asc_nulls_last(value) if nulls_last else F.asc_nulls_first(value)
     values = df.select(F.col(value).alias("_v")).distinct()
     ranked = values.withColumn(
-        rank_col, F.dense_rank().over(Window.orderBy(order.__class__(order._jc) if False else _reorder(order, "_v", descending, nulls_last))).cast("long")
+        rank_col, F.dense_rank().over(Window.orderBy(sort_key("_v", descending, nulls_last))).cast("long")
     )
     return df.join(F.broadcast(ranked), F.col(value).eqNullSafe(F.col("_v")), "inner").drop("_v")
 
 
-def _reorder(_order: Column, name: str, descending: bool, nulls_last: bool) -> Column:
+def sort_key(name: str, descending: bool, nulls_last: bool) -> Column:
+    """Sort expression for ``name`` with an explicit null placement."""
     if descending:
         return F.desc_nulls_last(name) if nulls_last else F.desc_nulls_first(name)
     return F.asc_nulls_last(name) if nulls_last else F.asc_nulls_first(name)
@@ -96,11 +94,11 @@ def top_n_per_group(
 
 
 def within_top_k(df: DataFrame, key: str, top: DataFrame, top_key: str | None = None) -> DataFrame:
-    """Keep rows of ``df`` whose ``key`` is among the keys of ``top``.
+    """Keep rows of ``df`` whose ``key`` is among the keys of ``top`` (null matches null).
 
     ``top`` is a top-k result (at most k rows), so broadcasting it is safe at
     any data size.
     """
     top_key = top_key or key
     keys = top.select(F.col(top_key).alias("_top_key"))
-    return df.join(F.broadcast(keys), F.col(key) == F.col("_top_key"), "left_semi")
+    return df.join(F.broadcast(keys), F.col(key).eqNullSafe(F.col("_top_key")), "left_semi")
