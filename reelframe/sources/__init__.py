@@ -1 +1 @@
-"""Reading the catalogue tables and loading them into clean storage."""
+"""Reading, loading and merging the catalogue tables."""
