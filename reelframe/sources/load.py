@@ -86,3 +86,15 @@ def catalogue_load(spark: SparkSession, folder: str, out: str | None = None) ->
 
 def _folder_tag(folder: str) -> str:
     return hashlib.sha1(folder.encode()).hexdigest()[:12]
+
+
+# Reference query: rows read, written and quarantined per table under the load rules.
+CATALOGUE_LOAD_SQL = " UNION ALL ".join(
+    f"""SELECT '{t}' AS table_name, CAST(COUNT(*) AS BIGINT) AS rows_read,
+       CAST(COUNT(*) FILTER (WHERE NOT bad) AS BIGINT) AS rows_written,
+       CAST(COUNT(*) FILTER (WHERE bad) AS BIGINT) AS rows_quarantined
+FROM (SELECT ({' OR '.join(f'{k} IS NULL' for k in keys)}
+             {f"OR COUNT(*) OVER (PARTITION BY {keys[0]}) > 1" if t in S.UNIQUE_KEY_TABLES else ""}) AS bad
+      FROM {t})"""
+    for t, keys in LOAD_KEYS.items()
+)

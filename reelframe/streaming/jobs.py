@@ -87,3 +87,14 @@ def ratings_stream_studio_votes(
     return latest_snapshot(
         spark, f"{job}/results", "production_company string, vote_count bigint"
     ).select("production_company", F.col("vote_count").cast("long"))
+
+
+# Reference queries: the final streamed results equal these batch aggregates.
+RELEASE_STREAM_MONTHLY_COUNTS_SQL = """
+SELECT year, monthname(date_published) AS month, CAST(COUNT(*) AS BIGINT) AS no_of_movies FROM movies GROUP BY 1, 2
+"""
+
+RATINGS_STREAM_STUDIO_VOTES_SQL = """
+SELECT m.production_company, CAST(SUM(r.total_votes) AS BIGINT) AS vote_count
+FROM ratings r JOIN movies m ON r.movie_id = m.id GROUP BY 1
+"""
