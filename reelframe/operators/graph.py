@@ -5,9 +5,9 @@ pair of people on a film: a film with ``c`` people costs ``c`` rows, not
 ``c**2``.  Labels propagate by minimum: a film takes the smallest label of its
 people, a person the smallest label of its films; a pointer-jumping step
 (a label adopts its own label's label) shortens long chains.  Each round is a
-few joins and partially aggregated group-bys, and the labels are checkpointed
-to the shared checkpoint folder so lineage stays short and a lost executor only
-repeats the current round.
+few joins and partially aggregated group-bys, and the labels of each round are
+written as a table in the shared checkpoint folder, so lineage stays short and
+a lost executor only repeats the current round.
 """
 
 from __future__ import annotations
@@ -15,7 +15,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelframe.runtime import checkpoint_dir
+from reelframe.runtime import work_dir
+
+
+def _cut(df: DataFrame, folder: str, name: str) -> DataFrame:
+    """Write ``df`` as a Parquet table under ``folder`` and read it back.
+
+    The written table cuts the lineage like a checkpoint, but is read with the
+    vectorised columnar reader; it lives in the shared checkpoint folder, so
+    it survives the loss of any executor.
+    """
+    path = f"{folder}/{name}"
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def min_label_components(
@@ -26,30 +38,28 @@ def min_label_components(
     ``members`` holds (node, group) memberships; two nodes are linked when they
     share a group.  ``component_id`` is the smallest node id of the component.
     """
-    spark = members.sparkSession
-    checkpoint_dir(spark)
-    m = members.select(F.col(node).alias("_n"), F.col(group).alias("_g")).distinct()
-    m = m.checkpoint()
-    labels = m.select("_n").distinct().select("_n", F.col("_n").alias("_l")).checkpoint()
-    for _ in range(max_rounds):
+    folder = work_dir(members.sparkSession, "components")
+    m = _cut(members.select(F.col(node).alias("_n"), F.col(group).alias("_g")).distinct(), folder, "members")
+    labels = _cut(m.select("_n").distinct().select("_n", F.col("_n").alias("_l")), folder, "labels-0")
+    for i in range(1, max_rounds + 1):
         group_min = m.join(labels, "_n").groupBy("_g").agg(F.min("_l").alias("_gl"))
         reached = m.join(group_min, "_g").groupBy("_n").agg(F.min("_gl").alias("_r"))
         step = labels.join(reached, "_n", "left").select(
-            "_n", F.least("_l", F.coalesce("_r", "_l")).alias("_l")
+            "_n", "_l", F.least("_l", F.coalesce("_r", "_l")).alias("_s")
         )
-        hop = step.select(F.col("_n").alias("_h"), F.col("_l").alias("_hl"))
-        jumped = step.join(hop, step["_l"] == hop["_h"], "left").select(
-            "_n", F.least("_l", F.coalesce("_hl", "_l")).alias("_l")
+        hop = step.select(F.col("_n").alias("_h"), F.col("_s").alias("_hs"))
+        jumped = step.join(hop, step["_s"] == hop["_h"], "left").select(
+            "_n", "_l", F.least("_s", F.coalesce("_hs", "_s")).alias("_new")
         )
-        new_labels = jumped.checkpoint()
-        changed = (
-            new_labels.join(labels.withColumnRenamed("_l", "_old"), "_n")
-            .filter(F.col("_l") != F.col("_old"))
-            .limit(1)
-            .count()
+        new_labels = _cut(
+            jumped.select(
+                "_n", F.col("_new").alias("_l"), (F.col("_new") != F.col("_l")).alias("_changed")
+            ),
+            folder,
+            f"labels-{i}",
         )
-        labels = new_labels
-        if changed == 0:
+        labels = new_labels.drop("_changed")
+        if new_labels.filter("_changed").limit(1).count() == 0:
             break
     else:
         raise RuntimeError(f"components did not converge in {max_rounds} rounds")

@@ -72,7 +72,7 @@ def hit_pipeline(num_features: int = 1 << 14, reg: float = 0.01) -> Pipeline:
                 labelCol="is_hit",
                 regParam=reg,
                 elasticNetParam=0.0,
-                maxIter=50,
+                maxIter=25,
                 standardization=True,
             ),
         ]

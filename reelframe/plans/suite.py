@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -94,16 +95,27 @@ def write_result(df: DataFrame, out: str, name: str) -> str:
 
 
 def run_suite(
-    spark: SparkSession, catalog: Catalog, out: str, analyses: dict | None = None
+    spark: SparkSession,
+    catalog: Catalog,
+    out: str,
+    analyses: dict | None = None,
+    concurrency: int = 4,
 ) -> DataFrame:
-    """Run each analysis not yet complete under ``out``; one row per analysis with its row count."""
+    """Run each analysis not yet complete under ``out``; one row per analysis with its row count.
+
+    Analyses are independent Spark jobs, so up to ``concurrency`` of them are
+    submitted at once from driver threads and share the cluster's executors.
+    """
     analyses = analyses or STANDARD_ANALYSES
-    counts = []
-    for name, fn in analyses.items():
+
+    def run(name: str) -> tuple[str, int]:
         final = f"{out}/{name}"
         if not is_complete(spark, final):
-            write_result(fn(catalog), out, name)
-        counts.append((name, spark.read.parquet(final).count()))
+            write_result(analyses[name](catalog), out, name)
+        return name, spark.read.parquet(final).count()
+
+    with ThreadPoolExecutor(max_workers=concurrency) as pool:
+        counts = list(pool.map(run, analyses))
     return spark.createDataFrame(counts, "analysis string, row_count bigint")
 
 

@@ -10,6 +10,7 @@ replaced on every run, so a rerun after a stop never duplicates rows.
 from __future__ import annotations
 
 import hashlib
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -71,9 +72,14 @@ def load_table(spark: SparkSession, folder: str, table: str, out: str) -> dict[s
     }
 
 
-def load_catalogue(spark: SparkSession, folder: str, out: str) -> DataFrame:
-    """Load all six tables from ``folder`` into ``out``; one summary row per table."""
-    summary = [(t, *load_table(spark, folder, t, out).values()) for t in S.TABLES]
+def load_catalogue(spark: SparkSession, folder: str, out: str, concurrency: int = 3) -> DataFrame:
+    """Load all six tables from ``folder`` into ``out``; one summary row per table.
+
+    The tables are independent, so up to ``concurrency`` loads run at once.
+    """
+    with ThreadPoolExecutor(max_workers=concurrency) as pool:
+        results = list(pool.map(lambda t: (t, *load_table(spark, folder, t, out).values()), S.TABLES))
+    summary = results
     return spark.createDataFrame(
         summary, "table_name string, rows_read bigint, rows_written bigint, rows_quarantined bigint"
     )
