@@ -1,7 +1,7 @@
 """Where jobs keep the files they write: the session's shared checkpoint folder.
 
 On a cluster ``spark.checkpoint.dir`` names a folder every executor can reach
-(HDFS, object storage).  Jobs that write tables, checkpoints or streaming
+(HDFS, object storage).  Jobs that write tables, lineage cuts or streaming
 state put them under it.  Only a local-mode session without the setting gets
 a fresh temporary folder, since there the driver's disk is the whole cluster.
 """
@@ -14,13 +14,19 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+def configured_dir(spark: SparkSession) -> str | None:
+    """The ``spark.checkpoint.dir`` setting, if the application has one."""
+    return spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The session's checkpoint folder, set to a new local folder only in local mode."""
     sc = spark.sparkContext
-    current = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if current:
-        if not sc.getCheckpointDir():
-            sc.setCheckpointDir(current)
+    if sc.getCheckpointDir():
+        return sc.getCheckpointDir()
+    configured = configured_dir(spark)
+    if configured:
+        sc.setCheckpointDir(configured)
         return sc.getCheckpointDir()
     if not sc.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
@@ -34,5 +40,11 @@ def work_dir(spark: SparkSession, job: str) -> str:
 
 
 def job_dir(spark: SparkSession, job: str) -> str:
-    """The stable folder of ``job`` under the shared checkpoint folder (for restarts)."""
-    return f"{checkpoint_dir(spark).rstrip('/')}/reelframe/{job}"
+    """The stable folder of ``job``, which restarts of the application find again.
+
+    It lies under the configured ``spark.checkpoint.dir`` itself, not under
+    the per-application subfolder Spark adds for RDD checkpoints, so stream
+    checkpoints and finished results survive a restart.
+    """
+    base = configured_dir(spark) or checkpoint_dir(spark)
+    return f"{base.rstrip('/')}/reelframe/{job}"
