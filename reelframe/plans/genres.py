@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from reelframe.functions.numeric import mean_half_up, ratio_half_up_units
 from reelframe.functions.text import equals_ci
 from reelframe.operators.labels import empty_if_null, label_arrays
+from reelframe.operators.pairs import shared_group_pairs
 from reelframe.operators.profile import frequency
 from reelframe.operators.ranking import leaderboard
 from reelframe.operators.windows import running_stats
@@ -247,17 +248,17 @@ FROM movies m LEFT JOIN a ON m.id = a.movie_id GROUP BY 1
 
 @analysis
 def genre_pair_cooccurrence(catalog):
-    """Pairs of labels found on the same film, with the number of such films.
-
-    The self-join on the film id emits, per film, one row per label pair: the
-    result itself.  Labels per film are few, and partial aggregation merges
-    each pair's counts before the shuffle.
-    """
-    labels = catalog.genre.filter(F.col("genre").isNotNull()).select("movie_id", "genre").distinct()
-    a = labels.select("movie_id", F.col("genre").alias("genre_a"))
-    b = labels.select("movie_id", F.col("genre").alias("genre_b"))
-    pairs = a.join(b, "movie_id").filter(F.col("genre_a") < F.col("genre_b"))
-    return pairs.groupBy("genre_a", "genre_b").agg(F.count(F.lit(1)).alias("movie_count"))
+    """Pairs of labels found on the same film, with the number of such films."""
+    labels = catalog.genre.filter(F.col("genre").isNotNull()).select("movie_id", "genre")
+    return shared_group_pairs(
+        labels.withColumnRenamed("genre", "genre_a"),
+        labels.withColumnRenamed("genre", "genre_b"),
+        "movie_id",
+        "genre_a",
+        "genre_b",
+        "movie_count",
+        ordered=True,
+    )
 
 
 GENRE_PAIR_COOCCURRENCE_SQL = """

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from reelframe.operators.graph import min_label_components
+from reelframe.operators.pairs import shared_group_pairs
 from reelframe.sources.catalog import analysis
 
 
@@ -12,16 +13,21 @@ from reelframe.sources.catalog import analysis
 def actor_costar_pairs(catalog):
     """Pairs of cast members credited on the same films, with the number of shared films.
 
-    The result is itself one row per pair, and the self-join on the film id
-    emits exactly the pairs that the result counts (``c * (c - 1) / 2`` per
-    film of cast size ``c``), merged per pair by partial aggregation.  The hot
-    cast member does not concentrate a join key, since the join is on films.
+    One row per pair is the result, so each film contributes its
+    ``c * (c - 1) / 2`` pairs exactly once; films with very large casts are
+    spread over many tasks (see ``shared_group_pairs``).  The hot placeholder
+    cast member concentrates no join key, since the join is on films.
     """
-    cast = catalog.role_mapping.select("movie_id", "name_id").distinct()
-    a = cast.select("movie_id", F.col("name_id").alias("name_a"))
-    b = cast.select("movie_id", F.col("name_id").alias("name_b"))
-    pairs = a.join(b, "movie_id").filter(F.col("name_a") < F.col("name_b"))
-    return pairs.groupBy("name_a", "name_b").agg(F.count(F.lit(1)).alias("shared_films"))
+    cast = catalog.role_mapping.select("movie_id", "name_id")
+    return shared_group_pairs(
+        cast.withColumnRenamed("name_id", "name_a"),
+        cast.withColumnRenamed("name_id", "name_b"),
+        "movie_id",
+        "name_a",
+        "name_b",
+        "shared_films",
+        ordered=True,
+    )
 
 
 ACTOR_COSTAR_PAIRS_SQL = """
@@ -34,12 +40,13 @@ FROM c a JOIN c b ON a.movie_id = b.movie_id AND a.name_id < b.name_id GROUP BY
 @analysis
 def director_actor_pairs(catalog):
     """Director and cast member pairs with the number of distinct films they share."""
-    d = catalog.director_mapping.select("movie_id", F.col("name_id").alias("director_id")).distinct()
-    c = catalog.role_mapping.select("movie_id", F.col("name_id").alias("actor_id")).distinct()
-    return (
-        d.join(c, "movie_id")
-        .groupBy("director_id", "actor_id")
-        .agg(F.count(F.lit(1)).alias("shared_films"))
+    return shared_group_pairs(
+        catalog.director_mapping.select("movie_id", F.col("name_id").alias("director_id")),
+        catalog.role_mapping.select("movie_id", F.col("name_id").alias("actor_id")),
+        "movie_id",
+        "director_id",
+        "actor_id",
+        "shared_films",
     )
 
 

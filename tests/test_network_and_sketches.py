@@ -95,3 +95,18 @@ def test_distinct_cast_within_five_percent(spark, sf001):
         films = exact_films[exact_films.index.isna()].iloc[0] if row.genre is None else exact_films[key]
         assert row.movie_count == films
         assert abs(row.cast_count - cast) <= 0.05 * cast
+
+
+def test_salted_pairs_equal_plain_pairs(spark):
+    # Made-up memberships for the test: film f1 is large enough to take the salted path.
+    from reelframe.operators.pairs import shared_group_pairs
+
+    rows = [("f1", f"p{i:02d}") for i in range(30)] + [("f2", "p01"), ("f2", "p02"), ("f2", "p02"), ("f3", "p05")]
+    m = spark.createDataFrame(rows, "g string, x string")
+    a, b = m.withColumnRenamed("x", "a"), m.withColumnRenamed("x", "b")
+    plain = shared_group_pairs(a, b, "g", "a", "b", "n", ordered=True, hot_pairs=10**9)
+    salted = shared_group_pairs(a, b, "g", "a", "b", "n", ordered=True, hot_pairs=100, buckets=4)
+    got = sorted(tuple(r) for r in salted.collect())
+    assert got == sorted(tuple(r) for r in plain.collect())
+    assert len(got) == 30 * 29 // 2
+    assert ("p01", "p02", 2) in got
