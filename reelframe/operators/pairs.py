@@ -6,8 +6,8 @@ very large group: adaptive execution cannot see that skew, because the
 group's input rows are few while its output is quadratic.  Groups whose
 pair count exceeds ``hot_pairs`` are therefore salted: one side is split into
 ``buckets`` slices by a hash of the member, the other side is copied once per
-slice, and each (group, slice) pair of partitions joins in its own task.
-Ordinary groups take a plain equi-join.
+slice, and each (group, slice) joins in its own task.  Ordinary groups get a
+single slice, so for them this is the plain equi-join on the group.
 """
 
 from __future__ import annotations
@@ -39,19 +39,15 @@ def shared_group_pairs(
         lhs.groupBy(group)
         .agg(F.count(F.lit(1)).alias("_nl"))
         .join(rhs.groupBy(group).agg(F.count(F.lit(1)).alias("_nr")), group)
+        .select(group, (F.col("_nl") * F.col("_nr") > hot_pairs).alias("_hot"))
     )
-    hot = sizes.filter(F.col("_nl") * F.col("_nr") > hot_pairs).select(group)
-
-    plain = lhs.join(hot, group, "left_anti").join(rhs.join(hot, group, "left_anti"), group)
-    hot_l = lhs.join(hot, group, "left_semi").withColumn(
-        "_slice", F.pmod(F.xxhash64(left_item), F.lit(buckets))
-    )
-    hot_r = rhs.join(hot, group, "left_semi").withColumn(
-        "_slice", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1)).cast("array<bigint>"))
+    slice_of = F.when(F.col("_hot"), F.pmod(F.xxhash64(left_item), F.lit(buckets))).otherwise(F.lit(0))
+    copies = F.sequence(F.lit(0), F.when(F.col("_hot"), F.lit(buckets - 1)).otherwise(F.lit(0)))
+    lhs = lhs.join(sizes, group).select(group, left_item, slice_of.cast("bigint").alias("_slice"))
+    rhs = rhs.join(sizes, group).select(
+        group, right_item, F.explode(copies.cast("array<bigint>")).alias("_slice")
     )
-    salted = hot_l.join(hot_r, [group, "_slice"]).drop("_slice")
-
-    pairs = plain.unionByName(salted.select(*plain.columns))
+    pairs = lhs.join(rhs, [group, "_slice"]).drop("_slice")
     if ordered:
         pairs = pairs.filter(F.col(left_item) < F.col(right_item))
     return pairs.groupBy(left_item, right_item).agg(F.count(F.lit(1)).alias(count_col))
