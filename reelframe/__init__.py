@@ -8,5 +8,6 @@ DataFrame expressions, so Catalyst can prune, push down and plan it.
 """
 
 from reelframe.sources.catalog import Catalog
+from reelframe.version import __version__
 
-__all__ = ["Catalog"]
+__all__ = ["Catalog", "__version__"]

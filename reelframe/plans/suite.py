@@ -8,14 +8,13 @@ commit marker, and continues with the rest.
 
 from __future__ import annotations
 
-import hashlib
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
 from reelframe.plans import crew, genres, market, profiling, ratings, releases
-from reelframe.runtime import job_dir
+from reelframe.runtime import input_tag, job_dir
 from reelframe.sources.catalog import Catalog
 
 # The standard analyses, answering the catalogue questions with their default parameters.
@@ -125,6 +124,5 @@ def analysis_suite_run(spark: SparkSession, folder: str, out: str | None = None)
     ``out`` defaults to this job's folder (per input folder) under the
     session's shared checkpoint folder.
     """
-    tag = hashlib.sha1(folder.encode()).hexdigest()[:12]
-    out = out or f"{job_dir(spark, 'analysis_suite_run')}/{tag}"
+    out = out or f"{job_dir(spark, 'analysis_suite_run')}/{input_tag(folder)}"
     return run_suite(spark, Catalog.load(spark, folder), out)

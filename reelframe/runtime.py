@@ -8,11 +8,14 @@ a fresh temporary folder, since there the driver's disk is the whole cluster.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
+from reelframe.version import __version__
+
 
 def configured_dir(spark: SparkSession) -> str | None:
     """The ``spark.checkpoint.dir`` setting, if the application has one."""
@@ -39,6 +42,11 @@ def work_dir(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_dir(spark).rstrip('/')}/reelframe/{job}/{uuid.uuid4().hex}"
 
 
+def input_tag(folder: str) -> str:
+    """A short tag naming one input folder under one library version."""
+    return hashlib.sha1(f"{__version__}:{folder}".encode()).hexdigest()[:12]
+
+
 def job_dir(spark: SparkSession, job: str) -> str:
     """The stable folder of ``job``, which restarts of the application find again.
 

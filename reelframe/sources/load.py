@@ -9,7 +9,6 @@ replaced on every run, so a rerun after a stop never duplicates rows.
 
 from __future__ import annotations
 
-import hashlib
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
@@ -17,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelframe import schema as S
-from reelframe.runtime import job_dir
+from reelframe.runtime import input_tag, job_dir
 from reelframe.sources.catalog import read_table
 
 # Columns that must not be null for a row to be loaded.
@@ -87,11 +86,7 @@ def load_catalogue(spark: SparkSession, folder: str, out: str, concurrency: int
 
 def catalogue_load(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Load the catalogue in ``folder``; ``out`` defaults to this job's shared folder."""
-    return load_catalogue(spark, folder, out or f"{job_dir(spark, 'catalogue_load')}/{_folder_tag(folder)}")
-
-
-def _folder_tag(folder: str) -> str:
-    return hashlib.sha1(folder.encode()).hexdigest()[:12]
+    return load_catalogue(spark, folder, out or f"{job_dir(spark, 'catalogue_load')}/{input_tag(folder)}")
 
 
 # Reference query: rows read, written and quarantined per table under the load rules.

@@ -10,13 +10,12 @@ companies) are bounded by the catalogue, not by time.
 
 from __future__ import annotations
 
-import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelframe import schema as S
-from reelframe.runtime import job_dir
+from reelframe.runtime import input_tag, job_dir
 from reelframe.sources.catalog import read_table
 from reelframe.streaming.snapshots import latest_snapshot, run_available
 
@@ -31,8 +30,7 @@ def _stream(spark: SparkSession, landing: str, table: str, files_per_batch: int)
 
 
 def _job(spark: SparkSession, name: str, landing: str, job: str | None) -> str:
-    tag = hashlib.sha1(landing.encode()).hexdigest()[:12]
-    return job or f"{job_dir(spark, name)}/{tag}"
+    return job or f"{job_dir(spark, name)}/{input_tag(landing)}"
 
 
 def monthly_counts_stream(stream: DataFrame) -> DataFrame:
