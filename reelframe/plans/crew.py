@@ -11,13 +11,13 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from reelframe.functions.numeric import ratio_half_up_units
+from reelframe.functions.numeric import ratio_half_up, ratio_half_up_units
 from reelframe.functions.text import contains_ci, equals_ci
 from reelframe.operators.labels import sorted_distinct
 from reelframe.operators.ranking import dense_rank_bounded, leaderboard, top_n_per_group, within_top_k
 from reelframe.operators.windows import event_gaps
 from reelframe.plans.ratings import wr_aggs, wr_value
-from reelframe.plans.sql import WR
+from reelframe.plans.sql import WR, ratio_sql
 from reelframe.sources.catalog import analysis
 
 
@@ -514,6 +514,66 @@ FROM people p LEFT JOIN s ON p.id = s.name_id
 """
 
 
+@analysis
+def director_genre_specialisation(catalog, min_movies: int = 1, scale: int = 4):
+    """Per director: films directed, labels worked in, the most frequent label and its share.
+
+    Directing credits are reduced to distinct (director, film) pairs and genre
+    rows to distinct (film, label) pairs; a null label is not a genre.  The
+    most frequent label (ties: the first in exact text order) is the minimum
+    of (-films, label) structs, an aggregate that Spark combines partially per
+    task, so a director holding a third of all credits never fills one window
+    partition.  ``genre_share`` is that label's films over all films directed,
+    an exact ratio rounded half up to ``scale`` places; a director with no
+    labelled film has no top label and a null share.  Directors with fewer
+    than ``min_movies`` films are left out.  Both aggregates are keyed by
+    director, so joining them needs no further shuffle.
+    """
+    credits = catalog.director_mapping.select("name_id", "movie_id").distinct()
+    labels = catalog.genre.filter(F.col("genre").isNotNull()).select("movie_id", "genre").distinct()
+    films = credits.groupBy("name_id").agg(F.count(F.lit(1)).alias("movie_count"))
+    per_label = (
+        credits.join(labels, "movie_id", "inner")
+        .groupBy("name_id", "genre")
+        .agg(F.count(F.lit(1)).alias("_films"))
+    )
+    top = per_label.groupBy("name_id").agg(
+        F.count(F.lit(1)).alias("genre_count"),
+        F.min(F.struct((-F.col("_films")).alias("_neg"), F.col("genre").alias("_genre"))).alias("_top"),
+    )
+    top_films = -F.col("_top._neg")
+    return (
+        films.filter(F.col("movie_count") >= min_movies)
+        .join(top, "name_id", "left")
+        .join(_people(catalog, "director_name"), "name_id", "left")
+        .select(
+            "name_id",
+            "director_name",
+            "movie_count",
+            F.coalesce("genre_count", F.lit(0)).cast("long").alias("genre_count"),
+            F.col("_top._genre").alias("top_genre"),
+            top_films.cast("long").alias("top_genre_movies"),
+            ratio_half_up(top_films, F.col("movie_count"), scale).alias("genre_share"),
+        )
+    )
+
+
+DIRECTOR_GENRE_SPECIALISATION_SQL = f"""
+WITH c AS (SELECT DISTINCT name_id, movie_id FROM director_mapping),
+l AS (SELECT DISTINCT movie_id, genre FROM genre WHERE genre IS NOT NULL),
+f AS (SELECT name_id, COUNT(*) AS movie_count FROM c GROUP BY name_id),
+n AS (SELECT c.name_id, l.genre, COUNT(*) AS k FROM c JOIN l ON c.movie_id = l.movie_id GROUP BY 1, 2),
+t AS (
+  SELECT name_id, genre, k, COUNT(*) OVER (PARTITION BY name_id) AS genre_count,
+         ROW_NUMBER() OVER (PARTITION BY name_id ORDER BY k DESC, genre) AS rn
+  FROM n)
+SELECT f.name_id, p.name AS director_name, CAST(f.movie_count AS BIGINT) AS movie_count,
+       CAST(COALESCE(t.genre_count, 0) AS BIGINT) AS genre_count, t.genre AS top_genre,
+       CAST(t.k AS BIGINT) AS top_genre_movies, {ratio_sql('t.k', 'f.movie_count', 4)} AS genre_share
+FROM f LEFT JOIN t ON f.name_id = t.name_id AND t.rn = 1 LEFT JOIN people p ON f.name_id = p.id
+"""
+
+
 @analysis
 def namesake_groups(catalog):
     """Display names shared by two or more different people, with their ids."""

@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from reelframe.functions.bands import rating_band
-from reelframe.functions.numeric import mean_half_up, weighted_rating, wr_denominator, wr_numerator
+from reelframe.functions.numeric import mean_half_up, ratio_half_up, weighted_rating, wr_denominator, wr_numerator
 from reelframe.functions.text import contains_ci, equals_ci, starts_with_ci, starts_with_word_ci
 from reelframe.operators.labels import sorted_joined
 from reelframe.operators.profile import frequency
 from reelframe.operators.ranking import leaderboard
-from reelframe.plans.sql import WR, mean_sql
+from reelframe.plans.sql import WR, mean_sql, ratio_sql
 from reelframe.sources.catalog import analysis
 
 
@@ -351,3 +352,108 @@ SELECT p.genre, m.year, CAST(COUNT(DISTINCT m.id) AS BIGINT) AS movie_count,
        {mean_sql('m.duration', 2)} AS avg_duration
 FROM p JOIN movies m ON p.movie_id = m.id LEFT JOIN ratings r ON m.id = r.movie_id GROUP BY 1, 2
 """
+
+
+@analysis
+def studio_genre_share(catalog, scale: int = 4):
+    """Each company's share of the films and votes of every label and stored year.
+
+    Genre rows are reduced to distinct (film, label) pairs, so a film counts
+    once per label.  Films without a company count toward the totals of their
+    label and year but get no row of their own.  Unrated films count as films
+    with no votes.  The totals are a window over the per-company sums, so the
+    second shuffle moves only aggregated rows, at most one per company, label
+    and year.  Shares are exact ratios rounded half up to ``scale`` places;
+    the vote share is null when the label's year has no votes.
+    """
+    pairs = catalog.genre.select(F.col("movie_id").alias("id"), "genre").distinct()
+    m = catalog.movies.select("id", "production_company", "year")
+    r = catalog.ratings.select(F.col("movie_id").alias("id"), "total_votes")
+    per_company = (
+        pairs.join(m, "id", "inner")
+        .join(r, "id", "left")
+        .groupBy("production_company", "genre", "year")
+        .agg(
+            F.count(F.lit(1)).alias("movie_count"),
+            F.coalesce(F.sum("total_votes"), F.lit(0)).cast("long").alias("total_votes"),
+        )
+    )
+    label_year = Window.partitionBy("genre", "year")
+    totals = per_company.select(
+        "*",
+        F.sum("movie_count").over(label_year).alias("genre_movie_count"),
+        F.sum("total_votes").over(label_year).alias("genre_total_votes"),
+    )
+    return totals.filter(F.col("production_company").isNotNull()).select(
+        "production_company",
+        "genre",
+        "year",
+        "movie_count",
+        F.col("genre_movie_count").cast("long"),
+        ratio_half_up("movie_count", "genre_movie_count", scale).alias("movie_share"),
+        "total_votes",
+        F.col("genre_total_votes").cast("long"),
+        ratio_half_up("total_votes", "genre_total_votes", scale).alias("vote_share"),
+    )
+
+
+STUDIO_GENRE_SHARE_SQL = f"""
+WITH p AS (SELECT DISTINCT movie_id, genre FROM genre),
+c AS (
+  SELECT m.production_company, p.genre, m.year, COUNT(*) AS movie_count,
+         COALESCE(SUM(r.total_votes), 0) AS total_votes
+  FROM p JOIN movies m ON p.movie_id = m.id LEFT JOIN ratings r ON m.id = r.movie_id GROUP BY 1, 2, 3),
+t AS (
+  SELECT genre, year, SUM(movie_count) AS genre_movie_count, SUM(total_votes) AS genre_total_votes
+  FROM c GROUP BY 1, 2)
+SELECT c.production_company, c.genre, c.year, CAST(c.movie_count AS BIGINT) AS movie_count,
+       CAST(t.genre_movie_count AS BIGINT) AS genre_movie_count,
+       {ratio_sql('c.movie_count', 't.genre_movie_count', 4)} AS movie_share,
+       CAST(c.total_votes AS BIGINT) AS total_votes, CAST(t.genre_total_votes AS BIGINT) AS genre_total_votes,
+       {ratio_sql('c.total_votes', 't.genre_total_votes', 4)} AS vote_share
+FROM c JOIN t ON c.genre IS NOT DISTINCT FROM t.genre AND c.year IS NOT DISTINCT FROM t.year
+WHERE c.production_company IS NOT NULL
+"""
+
+
+@analysis
+def rating_vote_correlation(catalog):
+    """Per label: Pearson correlation of a film's average rating with the log of its votes.
+
+    A label whose well-voted films are also the well-rated ones scores near
+    1; near 0 means popularity says little about quality there.  Votes enter
+    as ``ln(1 + votes)``, which is defined at zero votes and damps blockbusters.
+    Only rated films with a rating and a non-negative vote count take part,
+    once per label (distinct film and label pairs).  The correlation is an
+    aggregate that Spark combines partially per task, so a label holding a
+    third of all films is never gathered in one place.  It is null when fewer
+    than two films take part or either measure is constant within the label.
+    """
+    pairs = catalog.genre.select("movie_id", "genre").distinct()
+    r = catalog.ratings.filter(
+        F.col("avg_rating").isNotNull() & (F.col("total_votes") >= 0)
+    ).select(
+        "movie_id",
+        F.col("avg_rating").cast("double").alias("_x"),
+        F.ln(F.col("total_votes").cast("double") + 1.0).alias("_y"),
+    )
+    varies = (F.min("_x") < F.max("_x")) & (F.min("_y") < F.max("_y"))
+    return (
+        pairs.join(r, "movie_id", "inner")
+        .groupBy("genre")
+        .agg(
+            F.count(F.lit(1)).alias("movie_count"),
+            F.when(varies, F.corr("_x", "_y")).alias("rating_vote_corr"),
+        )
+    )
+
+
+RATING_VOTE_CORRELATION_SQL = """
+WITH p AS (SELECT DISTINCT movie_id, genre FROM genre),
+r AS (
+  SELECT movie_id, CAST(avg_rating AS DOUBLE) AS x, ln(CAST(total_votes AS DOUBLE) + 1.0) AS y
+  FROM ratings WHERE avg_rating IS NOT NULL AND total_votes >= 0)
+SELECT p.genre, CAST(COUNT(*) AS BIGINT) AS movie_count,
+       CASE WHEN MIN(x) < MAX(x) AND MIN(y) < MAX(y) THEN corr(x, y) END AS rating_vote_corr
+FROM p JOIN r ON p.movie_id = r.movie_id GROUP BY p.genre
+"""

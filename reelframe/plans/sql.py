@@ -21,5 +21,11 @@ def mean_sql(col: str, scale: int) -> str:
     )
 
 
+def ratio_sql(num: str, den: str, scale: int) -> str:
+    """``num / den`` for non-negative integers, rounded half up to ``scale`` places; NULL at a zero divisor."""
+    f = 10**scale
+    return f"CAST((2 * ({num}) * {f} + ({den})) // NULLIF(2 * ({den}), 0) AS DOUBLE) / {f}"
+
+
 # Trimmed gross-income text of movies aliased ``m`` (outer white space removed).
 INCOME_TRIMMED = r"regexp_replace(m.worlwide_gross_income, '^\s+|\s+$', '', 'g')"

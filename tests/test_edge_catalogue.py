@@ -185,3 +185,52 @@ def test_content_shortlist_has_six_dimensions(cat):
     assert dims == {"genre", "director", "actor", "actress", "film", "studio"}
     assert [r for r in got if r[0] == "film"] == [("film", 1, "The River", 900.0)]
     assert [r for r in got if r[0] == "genre"][0] == ("genre", 1, "Drama", 2000.0)
+
+
+def test_studio_genre_share_counts_unknown_studios_in_totals_only(cat):
+    got = tuples(ratings.studio_genre_share(cat).orderBy("production_company", "genre", "year"))
+    assert got == [
+        ("Alpha", "Drama", 2017, 2, 3, 0.6667, 2001, 3001, 0.6668),
+        ("Alpha", "Thriller", 2017, 1, 1, 1.0, 1000, 1000, 1.0),
+        ("Beta", "Comedy", 2017, 1, 1, 1.0, 1000, 1000, 1.0),
+        ("Beta", "Drama", 2017, 1, 3, 0.3333, 1000, 3001, 0.3332),
+        ("Beta", "Thriller", 2019, 1, 1, 1.0, 0, 0, None),
+        ("Gamma", "Comedy", 2018, 1, 1, 1.0, 0, 0, None),
+    ]
+
+
+def test_studio_genre_share_unknown_studio_shares_a_label_year(spark, cat):
+    extra = spark.createDataFrame([("m7", "Late", 2019, None, 80, "USA", None, "English", "Delta")], S.MOVIES)
+    more = Catalog.from_tables(
+        {
+            **dict(cat.items()),
+            "movies": cat.movies.unionByName(extra),
+            "genre": cat.genre.unionByName(spark.createDataFrame([("m7", "Drama")], S.GENRE)),
+        }
+    )
+    got = tuples(ratings.studio_genre_share(more).filter("genre = 'Drama' AND year = 2019"))
+    assert got == [("Delta", "Drama", 2019, 1, 2, 0.5, 0, 5000, 0.0)]
+
+
+def test_rating_vote_correlation(cat):
+    import math
+    import statistics
+
+    got = {r[0]: r[1:] for r in tuples(ratings.rating_vote_correlation(cat))}
+    drama = statistics.correlation(
+        [8.2, 8.3, 8.3, 8.2], [math.log(1001), math.log(1002), math.log(1001), math.log(5001)]
+    )
+    assert got["Drama"][0] == 4
+    assert got["Drama"][1] == pytest.approx(drama, abs=1e-12)
+    assert got["Thriller"][0] == 2
+    assert got["Thriller"][1] == pytest.approx(1.0, abs=1e-12)
+    assert got["Comedy"] == (1, None)
+
+
+def test_director_genre_specialisation(cat):
+    got = tuples(crew.director_genre_specialisation(cat).orderBy("name_id"))
+    assert got == [
+        ("p4", "Rue", 3, 3, "Drama", 3, 1.0),
+        ("p9", None, 1, 1, "Comedy", 1, 1.0),
+    ]
+    assert tuples(crew.director_genre_specialisation(cat, min_movies=2).select("name_id")) == [("p4",)]
