@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from reelframe.functions.money import income_amount, income_currency
+from reelframe.functions.numeric import ratio_half_up
+from reelframe.functions.text import list_items
 from reelframe.operators.labels import sorted_joined
 from reelframe.operators.profile import frequency, union_all
 from reelframe.operators.ranking import leaderboard, top_n_per_group, within_top_k
 from reelframe.plans.crew import actor_ranking, market_films, market_hit_directors, top_actresses
 from reelframe.plans.ratings import wr_aggs, wr_value
-from reelframe.plans.sql import INCOME_TRIMMED, WR
+from reelframe.plans.sql import INCOME_TRIMMED, WR, ratio_sql
 from reelframe.sources.catalog import analysis
 
 _MARKET = "contains(lower(m.country), 'india') AND contains(lower(m.languages), 'hindi')"
@@ -238,3 +240,147 @@ def content_shortlist(catalog, country: str = "India", language: str = "Hindi",
         _shortlist_part(studios, "studio", "production_company", "amount", k),
     ]
     return union_all(parts)
+
+
+def _rated_films(catalog, *movie_cols: str):
+    """Every film with ``movie_cols`` and its rating and votes (null when unrated), one row per film."""
+    m = catalog.movies.select("id", *movie_cols)
+    r = catalog.ratings.select(
+        F.col("movie_id").alias("id"), F.lit(True).alias("_rated"), "avg_rating", "total_votes"
+    )
+    return m.join(r, "id", "left")
+
+
+def _performance_aggs(above: float):
+    """Films, rated films, hits, and the vote and weighted-rating sums of a group of films."""
+    return [
+        F.count(F.lit(1)).alias("movie_count"),
+        F.count("_rated").alias("rated_count"),
+        F.count_if(F.col("avg_rating") > above).cast("long").alias("hit_count"),
+        *wr_aggs(),
+    ]
+
+
+def _performance_cols(scale: int):
+    """Measures made from ``_performance_aggs``: counts, hit rate, votes and weighted rating."""
+    return [
+        "movie_count",
+        "rated_count",
+        "hit_count",
+        ratio_half_up("hit_count", "rated_count", scale).alias("hit_rate"),
+        F.col("total_votes").cast("long"),
+        wr_value().alias("avg_rating"),
+    ]
+
+
+def _film_items(col: str):
+    """The distinct trimmed, non-empty items of a film's comma-separated ``col``.
+
+    Film ids are unique, so removing repeats within the film's own list gives
+    distinct (film, item) pairs without a shuffle.
+    """
+    return F.explode(F.array_distinct(list_items(col)))
+
+
+@analysis
+def language_market_summary(catalog, above: float = 8, scale: int = 4):
+    """Per language: films, rated films, hits, hit rate, votes and weighted rating.
+
+    Compares the audiences a production could aim at.  The languages column
+    is read as a list (items trimmed, compared exactly); a film counts once
+    for each language it lists.  Ratings are joined at film grain before the
+    lists are exploded, and the per-language aggregate combines partially per
+    task, so a language carried by a third of all films is summed map-side.
+    ``hit_rate`` is hits over rated films, rounded half up to ``scale`` places.
+    """
+    films = _rated_films(catalog, "languages")
+    items = films.select(_film_items("languages").alias("language"), "_rated", "avg_rating", "total_votes")
+    return (
+        items.groupBy("language")
+        .agg(*_performance_aggs(above))
+        .select("language", *_performance_cols(scale))
+    )
+
+
+def _items_sql(col: str) -> str:
+    return (
+        rf"list_distinct(list_filter(list_transform(string_split(m.{col}, ','), "
+        rf"lambda x: regexp_replace(x, '^\s+|\s+$', '', 'g')), lambda x: x <> ''))"
+    )
+
+
+_PERFORMANCE_SQL = f"""CAST(COUNT(*) AS BIGINT) AS movie_count, CAST(COUNT(r.movie_id) AS BIGINT) AS rated_count,
+       CAST(COUNT(*) FILTER (WHERE r.avg_rating > 8) AS BIGINT) AS hit_count,
+       {ratio_sql('COUNT(*) FILTER (WHERE r.avg_rating > 8)', 'COUNT(r.movie_id)', 4)} AS hit_rate,
+       CAST(SUM(r.total_votes) AS BIGINT) AS total_votes, {WR} AS avg_rating"""
+
+LANGUAGE_MARKET_SUMMARY_SQL = f"""
+WITH items AS (
+  SELECT m.id, unnest({_items_sql('languages')}) AS language FROM movies m WHERE m.languages IS NOT NULL)
+SELECT i.language, {_PERFORMANCE_SQL}
+FROM items i LEFT JOIN ratings r ON i.id = r.movie_id GROUP BY i.language
+"""
+
+
+@analysis
+def release_month_performance(catalog, above: float = 8, scale: int = 4):
+    """Per release month (1-12): films, rated films, hits, hit rate, votes and weighted rating.
+
+    Tells which months' releases fare best, for choosing a release date.  The
+    month comes from ``date_published``; films without a date form the null
+    month.  One aggregate over films joined to their ratings, at most thirteen
+    groups, each combined partially per task.
+    """
+    films = _rated_films(catalog, "date_published")
+    return (
+        films.groupBy(F.month("date_published").alias("month"))
+        .agg(*_performance_aggs(above))
+        .select("month", *_performance_cols(scale))
+    )
+
+
+RELEASE_MONTH_PERFORMANCE_SQL = f"""
+SELECT CAST(month(m.date_published) AS INTEGER) AS month, {_PERFORMANCE_SQL}
+FROM movies m LEFT JOIN ratings r ON m.id = r.movie_id GROUP BY 1
+"""
+
+
+@analysis
+def country_genre_summary(catalog):
+    """Per producing country and genre label: films, votes and weighted rating.
+
+    Shows which kinds of film each country makes and how they are received.
+    The country column is read as a list (items trimmed, compared exactly)
+    and genre rows are reduced to distinct (film, label) pairs, so a film
+    counts once per country and label it has.  Unrated films count as films
+    without votes.  Labels and ratings are joined at film grain; only then
+    are countries exploded, and the aggregate combines partially per task.
+    """
+    films = _rated_films(catalog, "country")
+    labels = catalog.genre.select(F.col("movie_id").alias("id"), "genre").distinct()
+    rows = films.join(labels, "id", "inner").select(
+        _film_items("country").alias("country"), "genre", "_rated", "avg_rating", "total_votes"
+    )
+    return (
+        rows.groupBy("country", "genre")
+        .agg(F.count(F.lit(1)).alias("movie_count"), F.count("_rated").alias("rated_count"), *wr_aggs())
+        .select(
+            "country",
+            "genre",
+            "movie_count",
+            "rated_count",
+            F.col("total_votes").cast("long"),
+            wr_value().alias("avg_rating"),
+        )
+    )
+
+
+COUNTRY_GENRE_SUMMARY_SQL = f"""
+WITH items AS (
+  SELECT m.id, unnest({_items_sql('country')}) AS country FROM movies m WHERE m.country IS NOT NULL),
+p AS (SELECT DISTINCT movie_id, genre FROM genre)
+SELECT i.country, p.genre, CAST(COUNT(*) AS BIGINT) AS movie_count,
+       CAST(COUNT(r.movie_id) AS BIGINT) AS rated_count, CAST(SUM(r.total_votes) AS BIGINT) AS total_votes,
+       {WR} AS avg_rating
+FROM items i JOIN p ON i.id = p.movie_id LEFT JOIN ratings r ON i.id = r.movie_id GROUP BY 1, 2
+"""

@@ -234,3 +234,35 @@ def test_director_genre_specialisation(cat):
         ("p9", None, 1, 1, "Comedy", 1, 1.0),
     ]
     assert tuples(crew.director_genre_specialisation(cat, min_movies=2).select("name_id")) == [("p4",)]
+
+
+def test_language_market_summary(cat):
+    got = tuples(market.language_market_summary(cat).orderBy("language"))
+    assert got == [
+        ("English", 3, 2, 2, 1.0, 2001, 8.3),
+        ("French", 1, 0, 0, None, None, None),
+        ("Hindi", 3, 3, 2, 0.6667, 2000, 8.3),
+        ("Tamil", 1, 1, 0, 0.0, 0, None),
+    ]
+
+
+def test_release_month_performance(cat):
+    got = tuples(market.release_month_performance(cat).orderBy("month"))
+    assert got == [
+        (1, 2, 2, 1, 0.5, 5000, 8.2),
+        (3, 2, 2, 2, 1.0, 2001, 8.3),
+        (4, 1, 1, 1, 1.0, 1000, 8.3),
+        (12, 1, 0, 0, None, None, None),
+    ]
+
+
+def test_country_genre_summary_counts_coproductions_per_country(cat):
+    got = tuples(market.country_genre_summary(cat).orderBy("country", "genre"))
+    assert got == [
+        ("France", "Comedy", 1, 0, None, None),
+        ("India", "Comedy", 1, 1, 1000, 8.3),
+        ("India", "Drama", 2, 2, 2000, 8.3),
+        ("India", "Thriller", 2, 2, 1000, 8.2),
+        ("USA", "Drama", 2, 2, 2001, 8.3),
+        ("USA", "Thriller", 2, 2, 1000, 8.2),
+    ]
