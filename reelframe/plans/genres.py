@@ -291,23 +291,27 @@ def genre_duration_quantiles(catalog, accuracy: int = 10000):
 
 
 @analysis
-def distinct_cast_per_genre_approx(catalog, rsd: float = 0.01):
+def distinct_cast_per_genre_approx(catalog, lg_config_k: int = 16):
     """Approximate distinct cast members per label, exact count of credited films.
 
-    The cast estimate is a HyperLogLog++ sketch (relative standard deviation
-    ``rsd``), merged across tasks; only the films are counted exactly, after
-    reducing credits to one row per film.
+    Each film's cast is first folded into one HyperLogLog sketch (credits
+    grouped by film, combined partially per task), so the join with the
+    labels moves one row per film and label instead of one per credit and
+    label.  Per label the film sketches are unioned; a union loses nothing,
+    so the estimate is as good as one sketch over all the label's credits,
+    with a relative standard error of about ``1.04 / sqrt(2 ** lg_config_k)``
+    (0.4% at the default).  Films without a credit drop out of the inner
+    join, so ``movie_count`` counts exactly the credited films of the label.
     """
+    cast = catalog.role_mapping.groupBy("movie_id").agg(
+        F.hll_sketch_agg("name_id", lg_config_k).alias("_cast")
+    )
     labels = catalog.genre.select("movie_id", "genre").distinct()
-    credited = catalog.role_mapping.select("movie_id").distinct()
-    films = labels.join(credited, "movie_id", "left_semi")
-    movie_counts = films.groupBy("genre").agg(F.count(F.lit(1)).alias("movie_count"))
-    cast = (
-        labels.join(catalog.role_mapping.select("movie_id", "name_id"), "movie_id", "inner")
+    return (
+        labels.join(cast, "movie_id", "inner")
         .groupBy("genre")
-        .agg(F.approx_count_distinct("name_id", rsd).alias("cast_count"))
-        .withColumnRenamed("genre", "_genre")
-    )
-    return movie_counts.join(cast, F.col("genre").eqNullSafe(F.col("_genre")), "inner").select(
-        "genre", "movie_count", F.col("cast_count").cast("long")
+        .agg(
+            F.count(F.lit(1)).alias("movie_count"),
+            F.hll_sketch_estimate(F.hll_union_agg("_cast")).cast("long").alias("cast_count"),
+        )
     )

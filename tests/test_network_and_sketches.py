@@ -81,10 +81,12 @@ def test_quantiles_within_rank_tolerance(spark, sf001, genre_durations):
             assert lo - 0.01 * n - 1 <= target <= hi + 0.01 * n + 1
 
 
-def test_distinct_cast_within_five_percent(spark, sf001):
-    out = distinct_cast_per_genre_approx(Catalog.load(spark, sf001)).toPandas()
-    g = pd.read_parquet(os.path.join(sf001, "genre.parquet"))
-    r = pd.read_parquet(os.path.join(sf001, "role_mapping.parquet"))
+@pytest.mark.parametrize("data", ["sf0.01", "odd"])
+def test_distinct_cast_within_five_percent(spark, data):
+    folder = os.path.join(data_root(), data)
+    out = distinct_cast_per_genre_approx(Catalog.load(spark, folder)).toPandas()
+    g = pd.read_parquet(os.path.join(folder, "genre.parquet"))
+    r = pd.read_parquet(os.path.join(folder, "role_mapping.parquet"))
     j = g.merge(r, on="movie_id")
     exact_cast = j.groupby("genre", dropna=False)["name_id"].nunique()
     exact_films = j.groupby("genre", dropna=False)["movie_id"].nunique()
