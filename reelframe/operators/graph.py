@@ -8,10 +8,17 @@ people, a person the smallest label of its films; a pointer-jumping step
 few joins and partially aggregated group-bys, and the labels of each round are
 written as a table in the shared checkpoint folder, so lineage stays short and
 a lost executor only repeats the current round.
+
+The memberships are the large input and every round joins them twice, once
+by node and once by group.  Two copies are therefore kept, hash-partitioned
+by node and by group, so a round shuffles only the label tables (one row per
+node) and partially aggregated group minima, never the memberships again.
+A lost cached block is rebuilt from the written membership table.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,6 +37,16 @@ def _cut(df: DataFrame, folder: str, name: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def _kept_by(df: DataFrame, key: str) -> DataFrame:
+    """``df`` hash-partitioned by ``key`` into the session's shuffle partition count, and kept.
+
+    With the same partition count as the joins' shuffles, Spark reuses this
+    partitioning and moves only the other side of a join on ``key``.
+    """
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(parts, key).persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def min_label_components(
     members: DataFrame, node: str, group: str, max_rounds: int = 200
 ) -> DataFrame:
@@ -41,28 +58,33 @@ def min_label_components(
     folder = work_dir(members.sparkSession, "components")
     m = _cut(members.select(F.col(node).alias("_n"), F.col(group).alias("_g")).distinct(), folder, "members")
     labels = _cut(m.select("_n").distinct().select("_n", F.col("_n").alias("_l")), folder, "labels-0")
-    for i in range(1, max_rounds + 1):
-        group_min = m.join(labels, "_n").groupBy("_g").agg(F.min("_l").alias("_gl"))
-        reached = m.join(group_min, "_g").groupBy("_n").agg(F.min("_gl").alias("_r"))
-        step = labels.join(reached, "_n", "left").select(
-            "_n", "_l", F.least("_l", F.coalesce("_r", "_l")).alias("_s")
-        )
-        hop = step.select(F.col("_n").alias("_h"), F.col("_s").alias("_hs"))
-        jumped = step.join(hop, step["_s"] == hop["_h"], "left").select(
-            "_n", "_l", F.least("_s", F.coalesce("_hs", "_s")).alias("_new")
-        )
-        new_labels = _cut(
-            jumped.select(
-                "_n", F.col("_new").alias("_l"), (F.col("_new") != F.col("_l")).alias("_changed")
-            ),
-            folder,
-            f"labels-{i}",
-        )
-        labels = new_labels.drop("_changed")
-        if new_labels.filter("_changed").limit(1).count() == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
+    by_node, by_group = _kept_by(m, "_n"), _kept_by(m, "_g")
+    try:
+        for i in range(1, max_rounds + 1):
+            group_min = by_node.join(labels, "_n").groupBy("_g").agg(F.min("_l").alias("_gl"))
+            reached = by_group.join(group_min, "_g").groupBy("_n").agg(F.min("_gl").alias("_r"))
+            step = labels.join(reached, "_n", "left").select(
+                "_n", "_l", F.least("_l", F.coalesce("_r", "_l")).alias("_s")
+            )
+            hop = step.select(F.col("_n").alias("_h"), F.col("_s").alias("_hs"))
+            jumped = step.join(hop, step["_s"] == hop["_h"], "left").select(
+                "_n", "_l", F.least("_s", F.coalesce("_hs", "_s")).alias("_new")
+            )
+            new_labels = _cut(
+                jumped.select(
+                    "_n", F.col("_new").alias("_l"), (F.col("_new") != F.col("_l")).alias("_changed")
+                ),
+                folder,
+                f"labels-{i}",
+            )
+            labels = new_labels.drop("_changed")
+            if new_labels.filter("_changed").limit(1).count() == 0:
+                break
+        else:
+            raise RuntimeError(f"components did not converge in {max_rounds} rounds")
+    finally:
+        by_node.unpersist()
+        by_group.unpersist()
     sizes = labels.groupBy("_l").agg(F.count(F.lit(1)).alias("component_size"))
     return labels.join(sizes, "_l").select(
         F.col("_n").alias(node), F.col("_l").alias("component_id"), "component_size"
