@@ -34,3 +34,16 @@ def rating_band(col="avg_rating") -> Column:
         ],
         "Flop",
     )
+
+
+def duration_band(col="duration", edges: Sequence[int] = (90, 120, 150)) -> Column:
+    """Running-time band of a duration in minutes, from ascending band ``edges``.
+
+    The default edges give 'under 90', '90-119', '120-149' and '150 and
+    over'; a missing duration is 'unknown'.
+    """
+    c = F.col(col) if isinstance(col, str) else col
+    bands = [(c < edges[0], f"under {edges[0]}")]
+    bands += [(c < hi, f"{lo}-{hi - 1}") for lo, hi in zip(edges, edges[1:])]
+    bands.append((c >= edges[-1], f"{edges[-1]} and over"))
+    return bucketize(bands, "unknown")

@@ -12,12 +12,12 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from reelframe.functions.numeric import ratio_half_up, ratio_half_up_units
-from reelframe.functions.text import contains_ci, equals_ci
+from reelframe.functions.text import contains_ci, equals_ci, strip_blank
 from reelframe.operators.labels import sorted_distinct
 from reelframe.operators.ranking import dense_rank_bounded, leaderboard, top_n_per_group, within_top_k
 from reelframe.operators.windows import event_gaps
-from reelframe.plans.ratings import wr_aggs, wr_value
-from reelframe.plans.sql import WR, ratio_sql
+from reelframe.plans.ratings import performance_aggs, performance_cols, wr_aggs, wr_value
+from reelframe.plans.sql import PERFORMANCE, WR, ratio_sql
 from reelframe.sources.catalog import analysis
 
 
@@ -574,6 +574,48 @@ FROM f LEFT JOIN t ON f.name_id = t.name_id AND t.rn = 1 LEFT JOIN people p ON f
 """
 
 
+@analysis
+def talent_hit_rate(catalog, min_movies: int = 3, above: float = 8, scale: int = 4):
+    """Per person and role: films, rated films, hits, hit rate, votes and weighted rating.
+
+    For casting and hiring: how often a director, actor or actress is on a
+    hit.  The role is 'director' for directing credits and the acting
+    category, trimmed and lower-cased so that spelling variants of one role
+    merge, for acting credits; credits are distinct (person, film, role)
+    triples, so repeated credit rows count once.  Ratings join at credit
+    grain on the film, and the per-person aggregate combines partially per
+    task, so the placeholder cast member with a tenth of all credits is
+    summed map-side.  People with fewer than ``min_movies`` films in a role
+    are left out; ``hit_rate`` is hits over rated films, rounded half up to
+    ``scale`` places.
+    """
+    acting = catalog.role_mapping.select("name_id", "movie_id", F.lower(strip_blank("category")).alias("role"))
+    directing = catalog.director_mapping.select("name_id", "movie_id", F.lit("director").alias("role"))
+    credits = acting.unionByName(directing).distinct()
+    r = catalog.ratings.select("movie_id", F.lit(True).alias("_rated"), "avg_rating", "total_votes")
+    per = (
+        credits.join(r, "movie_id", "left")
+        .groupBy("name_id", "role")
+        .agg(*performance_aggs(above))
+        .filter(F.col("movie_count") >= min_movies)
+    )
+    return per.join(_people(catalog), "name_id", "left").select(
+        "name_id", "name", "role", *performance_cols(scale)
+    )
+
+
+TALENT_HIT_RATE_SQL = rf"""
+WITH c AS (
+  SELECT name_id, movie_id, lower(regexp_replace(category, '^\s+|\s+$', '', 'g')) AS role FROM role_mapping
+  UNION SELECT name_id, movie_id, 'director' AS role FROM director_mapping),
+s AS (
+  SELECT c.name_id, c.role, {PERFORMANCE}
+  FROM c LEFT JOIN ratings r ON c.movie_id = r.movie_id GROUP BY 1, 2)
+SELECT s.name_id, p.name, s.role, s.movie_count, s.rated_count, s.hit_count, s.hit_rate, s.total_votes, s.avg_rating
+FROM s LEFT JOIN people p ON s.name_id = p.id WHERE s.movie_count >= 3
+"""
+
+
 @analysis
 def namesake_groups(catalog):
     """Display names shared by two or more different people, with their ids."""

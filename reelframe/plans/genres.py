@@ -268,6 +268,53 @@ FROM l a JOIN l b ON a.movie_id = b.movie_id AND a.genre < b.genre GROUP BY 1, 2
 """
 
 
+@analysis
+def genre_share_trend(catalog, scale: int = 4):
+    """Per label and stored year: films, the year's films, the label's share and its change.
+
+    Shows which kinds of film are gaining ground.  Genre rows are reduced to
+    distinct (film, label) pairs; the year's films are all films stored with
+    that year, labelled or not; films without a year are left out.  The share
+    is rounded half up to ``scale`` places, and ``share_change`` is the
+    difference from the label's share in its previous stored year (null for
+    its first year).  The window runs over the aggregated rows, one per year
+    of a label, so no partition grows with the number of films.
+    """
+    pairs = catalog.genre.select(F.col("movie_id").alias("id"), "genre").distinct()
+    m = catalog.movies.filter(F.col("year").isNotNull()).select("id", "year")
+    per_label = pairs.join(m, "id", "inner").groupBy("genre", "year").agg(F.count(F.lit(1)).alias("movie_count"))
+    per_year = m.groupBy("year").agg(F.count(F.lit(1)).alias("year_movie_count"))
+    shares = per_label.join(per_year, "year", "inner").withColumn(
+        "_units", ratio_half_up_units("movie_count", "year_movie_count", scale)
+    )
+    unit = F.lit(float(10**scale))
+    previous = F.lag("_units").over(Window.partitionBy("genre").orderBy("year"))
+    return shares.select(
+        "genre",
+        "year",
+        "movie_count",
+        "year_movie_count",
+        (F.col("_units") / unit).alias("share"),
+        ((F.col("_units") - previous) / unit).alias("share_change"),
+    )
+
+
+GENRE_SHARE_TREND_SQL = """
+WITH p AS (SELECT DISTINCT movie_id, genre FROM genre),
+m AS (SELECT id, year FROM movies WHERE year IS NOT NULL),
+l AS (SELECT p.genre, m.year, COUNT(*) AS movie_count FROM p JOIN m ON p.movie_id = m.id GROUP BY 1, 2),
+y AS (SELECT year, COUNT(*) AS year_movie_count FROM m GROUP BY 1),
+s AS (
+  SELECT l.genre, l.year, l.movie_count, y.year_movie_count,
+         (2 * l.movie_count * 10000 + y.year_movie_count) // (2 * y.year_movie_count) AS u
+  FROM l JOIN y ON l.year = y.year)
+SELECT genre, year, CAST(movie_count AS BIGINT) AS movie_count, CAST(year_movie_count AS BIGINT) AS year_movie_count,
+       CAST(u AS DOUBLE) / 10000 AS share,
+       CAST(u - LAG(u) OVER (PARTITION BY genre ORDER BY year) AS DOUBLE) / 10000 AS share_change
+FROM s
+"""
+
+
 @analysis
 def genre_duration_quantiles(catalog, accuracy: int = 10000):
     """Approximate median and 90th percentile of duration per label.

@@ -4,15 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from reelframe.functions.bands import duration_band
 from reelframe.functions.money import income_amount, income_currency
-from reelframe.functions.numeric import ratio_half_up
 from reelframe.functions.text import list_items
 from reelframe.operators.labels import sorted_joined
 from reelframe.operators.profile import frequency, union_all
 from reelframe.operators.ranking import leaderboard, top_n_per_group, within_top_k
 from reelframe.plans.crew import actor_ranking, market_films, market_hit_directors, top_actresses
-from reelframe.plans.ratings import wr_aggs, wr_value
-from reelframe.plans.sql import INCOME_TRIMMED, WR, ratio_sql
+from reelframe.plans.ratings import performance_aggs, performance_cols, rated_films, wr_aggs, wr_value
+from reelframe.plans.sql import INCOME_TRIMMED, PERFORMANCE, WR
 from reelframe.sources.catalog import analysis
 
 _MARKET = "contains(lower(m.country), 'india') AND contains(lower(m.languages), 'hindi')"
@@ -242,37 +242,6 @@ def content_shortlist(catalog, country: str = "India", language: str = "Hindi",
     return union_all(parts)
 
 
-def _rated_films(catalog, *movie_cols: str):
-    """Every film with ``movie_cols`` and its rating and votes (null when unrated), one row per film."""
-    m = catalog.movies.select("id", *movie_cols)
-    r = catalog.ratings.select(
-        F.col("movie_id").alias("id"), F.lit(True).alias("_rated"), "avg_rating", "total_votes"
-    )
-    return m.join(r, "id", "left")
-
-
-def _performance_aggs(above: float):
-    """Films, rated films, hits, and the vote and weighted-rating sums of a group of films."""
-    return [
-        F.count(F.lit(1)).alias("movie_count"),
-        F.count("_rated").alias("rated_count"),
-        F.count_if(F.col("avg_rating") > above).cast("long").alias("hit_count"),
-        *wr_aggs(),
-    ]
-
-
-def _performance_cols(scale: int):
-    """Measures made from ``_performance_aggs``: counts, hit rate, votes and weighted rating."""
-    return [
-        "movie_count",
-        "rated_count",
-        "hit_count",
-        ratio_half_up("hit_count", "rated_count", scale).alias("hit_rate"),
-        F.col("total_votes").cast("long"),
-        wr_value().alias("avg_rating"),
-    ]
-
-
 def _film_items(col: str):
     """The distinct trimmed, non-empty items of a film's comma-separated ``col``.
 
@@ -293,12 +262,12 @@ def language_market_summary(catalog, above: float = 8, scale: int = 4):
     task, so a language carried by a third of all films is summed map-side.
     ``hit_rate`` is hits over rated films, rounded half up to ``scale`` places.
     """
-    films = _rated_films(catalog, "languages")
+    films = rated_films(catalog, "languages")
     items = films.select(_film_items("languages").alias("language"), "_rated", "avg_rating", "total_votes")
     return (
         items.groupBy("language")
-        .agg(*_performance_aggs(above))
-        .select("language", *_performance_cols(scale))
+        .agg(*performance_aggs(above))
+        .select("language", *performance_cols(scale))
     )
 
 
@@ -309,15 +278,10 @@ def _items_sql(col: str) -> str:
     )
 
 
-_PERFORMANCE_SQL = f"""CAST(COUNT(*) AS BIGINT) AS movie_count, CAST(COUNT(r.movie_id) AS BIGINT) AS rated_count,
-       CAST(COUNT(*) FILTER (WHERE r.avg_rating > 8) AS BIGINT) AS hit_count,
-       {ratio_sql('COUNT(*) FILTER (WHERE r.avg_rating > 8)', 'COUNT(r.movie_id)', 4)} AS hit_rate,
-       CAST(SUM(r.total_votes) AS BIGINT) AS total_votes, {WR} AS avg_rating"""
-
 LANGUAGE_MARKET_SUMMARY_SQL = f"""
 WITH items AS (
   SELECT m.id, unnest({_items_sql('languages')}) AS language FROM movies m WHERE m.languages IS NOT NULL)
-SELECT i.language, {_PERFORMANCE_SQL}
+SELECT i.language, {PERFORMANCE}
 FROM items i LEFT JOIN ratings r ON i.id = r.movie_id GROUP BY i.language
 """
 
@@ -331,16 +295,16 @@ def release_month_performance(catalog, above: float = 8, scale: int = 4):
     month.  One aggregate over films joined to their ratings, at most thirteen
     groups, each combined partially per task.
     """
-    films = _rated_films(catalog, "date_published")
+    films = rated_films(catalog, "date_published")
     return (
         films.groupBy(F.month("date_published").alias("month"))
-        .agg(*_performance_aggs(above))
-        .select("month", *_performance_cols(scale))
+        .agg(*performance_aggs(above))
+        .select("month", *performance_cols(scale))
     )
 
 
 RELEASE_MONTH_PERFORMANCE_SQL = f"""
-SELECT CAST(month(m.date_published) AS INTEGER) AS month, {_PERFORMANCE_SQL}
+SELECT CAST(month(m.date_published) AS INTEGER) AS month, {PERFORMANCE}
 FROM movies m LEFT JOIN ratings r ON m.id = r.movie_id GROUP BY 1
 """
 
@@ -356,7 +320,7 @@ def country_genre_summary(catalog):
     without votes.  Labels and ratings are joined at film grain; only then
     are countries exploded, and the aggregate combines partially per task.
     """
-    films = _rated_films(catalog, "country")
+    films = rated_films(catalog, "country")
     labels = catalog.genre.select(F.col("movie_id").alias("id"), "genre").distinct()
     rows = films.join(labels, "id", "inner").select(
         _film_items("country").alias("country"), "genre", "_rated", "avg_rating", "total_votes"
@@ -384,3 +348,33 @@ SELECT i.country, p.genre, CAST(COUNT(*) AS BIGINT) AS movie_count,
        {WR} AS avg_rating
 FROM items i JOIN p ON i.id = p.movie_id LEFT JOIN ratings r ON i.id = r.movie_id GROUP BY 1, 2
 """
+
+
+@analysis
+def duration_band_performance(catalog, edges=(90, 120, 150), above: float = 8, scale: int = 4):
+    """Per running-time band: shortest and longest film, films, rated films, hits, hit rate, votes and weighted rating.
+
+    Tells how long a film should run.  Bands come from ascending ``edges`` in
+    minutes (by default under 90, 90-119, 120-149, 150 and over); films
+    without a duration form the band 'unknown'.  One aggregate over films
+    joined to their ratings, with one group per band.
+    """
+    films = rated_films(catalog, "duration")
+    return (
+        films.groupBy(duration_band("duration", edges).alias("duration_band"))
+        .agg(
+            F.min("duration").alias("min_duration"),
+            F.max("duration").alias("max_duration"),
+            *performance_aggs(above),
+        )
+        .select("duration_band", "min_duration", "max_duration", *performance_cols(scale))
+    )
+
+
+DURATION_BAND_PERFORMANCE_SQL = f"""
+SELECT CASE WHEN m.duration < 90 THEN 'under 90' WHEN m.duration < 120 THEN '90-119'
+            WHEN m.duration < 150 THEN '120-149' WHEN m.duration >= 150 THEN '150 and over'
+            ELSE 'unknown' END AS duration_band,
+       MIN(m.duration) AS min_duration, MAX(m.duration) AS max_duration, {PERFORMANCE}
+FROM movies m LEFT JOIN ratings r ON m.id = r.movie_id GROUP BY 1
+"""

@@ -42,6 +42,37 @@ def wr_value(prefix: str = ""):
     return weighted_rating(F.col(f"{prefix}_wr_num"), F.col(f"{prefix}_wr_den"))
 
 
+def rated_films(catalog, *movie_cols: str):
+    """Every film with ``movie_cols`` and its rating and votes (null when unrated), one row per film."""
+    m = catalog.movies.select("id", *movie_cols)
+    r = catalog.ratings.select(
+        F.col("movie_id").alias("id"), F.lit(True).alias("_rated"), "avg_rating", "total_votes"
+    )
+    return m.join(r, "id", "left")
+
+
+def performance_aggs(above: float):
+    """Films, rated films, hits, and the vote and weighted-rating sums of a group of films."""
+    return [
+        F.count(F.lit(1)).alias("movie_count"),
+        F.count("_rated").alias("rated_count"),
+        F.count_if(F.col("avg_rating") > above).cast("long").alias("hit_count"),
+        *wr_aggs(),
+    ]
+
+
+def performance_cols(scale: int):
+    """Measures made from ``performance_aggs``: counts, hit rate, votes and weighted rating."""
+    return [
+        "movie_count",
+        "rated_count",
+        "hit_count",
+        ratio_half_up("hit_count", "rated_count", scale).alias("hit_rate"),
+        F.col("total_votes").cast("long"),
+        wr_value().alias("avg_rating"),
+    ]
+
+
 @analysis
 def top_rated_movies(catalog, n: int = 10):
     """The ``n`` films with the highest rating, unrated films last, ties by id."""

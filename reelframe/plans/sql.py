@@ -29,3 +29,11 @@ def ratio_sql(num: str, den: str, scale: int) -> str:
 
 # Trimmed gross-income text of movies aliased ``m`` (outer white space removed).
 INCOME_TRIMMED = r"regexp_replace(m.worlwide_gross_income, '^\s+|\s+$', '', 'g')"
+
+
+# Films, rated films, hits (rating above 8), hit rate, votes and weighted rating of films aliased ``m``
+# left-joined to ratings aliased ``r``.
+PERFORMANCE = f"""CAST(COUNT(*) AS BIGINT) AS movie_count, CAST(COUNT(r.movie_id) AS BIGINT) AS rated_count,
+       CAST(COUNT(*) FILTER (WHERE r.avg_rating > 8) AS BIGINT) AS hit_count,
+       {ratio_sql('COUNT(*) FILTER (WHERE r.avg_rating > 8)', 'COUNT(r.movie_id)', 4)} AS hit_rate,
+       CAST(SUM(r.total_votes) AS BIGINT) AS total_votes, {WR} AS avg_rating"""

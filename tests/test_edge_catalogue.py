@@ -266,3 +266,36 @@ def test_country_genre_summary_counts_coproductions_per_country(cat):
         ("USA", "Drama", 2, 2, 2001, 8.3),
         ("USA", "Thriller", 2, 2, 1000, 8.2),
     ]
+
+
+def test_duration_band_performance(cat):
+    got = tuples(market.duration_band_performance(cat).orderBy("duration_band"))
+    assert got == [
+        ("120-149", 121, 121, 1, 1, 1, 1.0, 1001, 8.3),
+        ("90-119", 90, 110, 4, 3, 3, 1.0, 7000, 8.2),
+        ("unknown", None, None, 1, 1, 0, 0.0, 0, None),
+    ]
+
+
+def test_talent_hit_rate(cat):
+    got = tuples(crew.talent_hit_rate(cat, min_movies=1).orderBy("name_id", "role"))
+    assert got == [
+        ("p1", "Ash", "actor", 2, 2, 2, 1.0, 2000, 8.3),
+        ("p2", "Ash", "actor", 1, 1, 0, 0.0, 0, None),
+        ("p3", "Kai", "actress", 2, 2, 2, 1.0, 2000, 8.3),
+        ("p4", "Rue", "director", 3, 3, 3, 1.0, 3001, 8.3),
+        ("p9", None, "director", 1, 0, 0, None, None, None),
+    ]
+    assert tuples(crew.talent_hit_rate(cat).select("name_id")) == [("p4",)]
+
+
+def test_genre_share_trend_changes_from_previous_stored_year(cat):
+    got = tuples(genres.genre_share_trend(cat).orderBy("genre", "year"))
+    assert got == [
+        ("Comedy", 2017, 1, 3, 0.3333, None),
+        ("Comedy", 2018, 1, 1, 1.0, 0.6667),
+        ("Drama", 2017, 3, 3, 1.0, None),
+        ("Drama", 2019, 1, 2, 0.5, -0.5),
+        ("Thriller", 2017, 1, 3, 0.3333, None),
+        ("Thriller", 2019, 1, 2, 0.5, 0.1667),
+    ]
