@@ -98,7 +98,7 @@ def run_suite(
     catalog: Catalog,
     out: str,
     analyses: dict | None = None,
-    concurrency: int = 4,
+    concurrency: int = 8,
 ) -> DataFrame:
     """Run each analysis not yet complete under ``out``; one row per analysis with its row count.
 
