@@ -6,13 +6,14 @@ from pyspark.sql import functions as F
 
 from reelframe.functions.bands import duration_band
 from reelframe.functions.money import income_amount, income_currency
+from reelframe.functions.numeric import ratio_half_up
 from reelframe.functions.text import list_items
 from reelframe.operators.labels import sorted_joined
 from reelframe.operators.profile import frequency, union_all
 from reelframe.operators.ranking import leaderboard, top_n_per_group, within_top_k
 from reelframe.plans.crew import actor_ranking, market_films, market_hit_directors, top_actresses
-from reelframe.plans.ratings import performance_aggs, performance_cols, rated_films, wr_aggs, wr_value
-from reelframe.plans.sql import INCOME_TRIMMED, PERFORMANCE, WR
+from reelframe.plans.ratings import performance_aggs, performance_cols, rated, rated_films, wr_aggs, wr_value
+from reelframe.plans.sql import INCOME_TRIMMED, PERFORMANCE, WR, ratio_sql
 from reelframe.sources.catalog import analysis
 
 _MARKET = "contains(lower(m.country), 'india') AND contains(lower(m.languages), 'hindi')"
@@ -378,3 +379,59 @@ SELECT CASE WHEN m.duration < 90 THEN 'under 90' WHEN m.duration < 120 THEN '90-
        MIN(m.duration) AS min_duration, MAX(m.duration) AS max_duration, {PERFORMANCE}
 FROM movies m LEFT JOIN ratings r ON m.id = r.movie_id GROUP BY 1
 """
+
+
+@analysis
+def genre_language_lift(catalog, above: float = 8, scale: int = 4):
+    """Per language and genre label: rated films, hits, hit rate, the language's hit rate and the lift.
+
+    Tells which kinds of film over-perform in a language market: a lift above
+    1 means the label's films in that language are hits more often than the
+    language's films overall.  Languages are read as a list (items trimmed,
+    compared exactly) over rated films, and genre rows are reduced to distinct
+    (film, label) pairs.  Every ratio is exact, from integer counts, and
+    rounded half up to ``scale`` places; the lift is null when the language
+    has no hits.  Both aggregates combine partially per task, and the
+    per-language totals (one row per language) are joined to the per-pair
+    counts after aggregation.
+    """
+    films = rated(catalog, "languages").select(
+        "id", _film_items("languages").alias("language"), (F.col("avg_rating") > above).alias("_hit")
+    )
+    per_language = films.groupBy("language").agg(
+        F.count(F.lit(1)).alias("_language_rated"), F.count_if("_hit").cast("long").alias("_language_hits")
+    )
+    labels = catalog.genre.select(F.col("movie_id").alias("id"), "genre").distinct()
+    per_pair = (
+        films.join(labels, "id", "inner")
+        .groupBy("language", "genre")
+        .agg(F.count(F.lit(1)).alias("rated_count"), F.count_if("_hit").cast("long").alias("hit_count"))
+    )
+    lift = ratio_half_up(
+        F.col("hit_count") * F.col("_language_rated"), F.col("rated_count") * F.col("_language_hits"), scale
+    )
+    return per_pair.join(per_language, "language", "inner").select(
+        "language",
+        "genre",
+        "rated_count",
+        "hit_count",
+        ratio_half_up("hit_count", "rated_count", scale).alias("hit_rate"),
+        ratio_half_up("_language_hits", "_language_rated", scale).alias("language_hit_rate"),
+        lift.alias("lift"),
+    )
+
+
+GENRE_LANGUAGE_LIFT_SQL = f"""
+WITH items AS (
+  SELECT m.id, unnest({_items_sql('languages')}) AS language, r.avg_rating > 8 AS hit
+  FROM movies m JOIN ratings r ON m.id = r.movie_id WHERE m.languages IS NOT NULL),
+l AS (SELECT language, COUNT(*) AS lr, COUNT(*) FILTER (WHERE hit) AS lh FROM items GROUP BY 1),
+p AS (SELECT DISTINCT movie_id, genre FROM genre),
+g AS (
+  SELECT i.language, p.genre, COUNT(*) AS rc, COUNT(*) FILTER (WHERE i.hit) AS hc
+  FROM items i JOIN p ON i.id = p.movie_id GROUP BY 1, 2)
+SELECT g.language, g.genre, CAST(g.rc AS BIGINT) AS rated_count, CAST(g.hc AS BIGINT) AS hit_count,
+       {ratio_sql('g.hc', 'g.rc', 4)} AS hit_rate, {ratio_sql('l.lh', 'l.lr', 4)} AS language_hit_rate,
+       {ratio_sql('g.hc * l.lr', 'g.rc * l.lh', 4)} AS lift
+FROM g JOIN l ON g.language = l.language
+"""

@@ -488,3 +488,45 @@ SELECT p.genre, CAST(COUNT(*) AS BIGINT) AS movie_count,
        CASE WHEN MIN(x) < MAX(x) AND MIN(y) < MAX(y) THEN corr(x, y) END AS rating_vote_corr
 FROM p JOIN r ON p.movie_id = r.movie_id GROUP BY p.genre
 """
+
+
+@analysis
+def studio_rating_spread(catalog, min_movies: int = 2, scale: int = 2):
+    """Per company: rated films, mean, spread, best and worst film rating, and films rated below 5.
+
+    Judges how reliable a partner studio is: a high mean with a small spread
+    means consistently good films.  The measures are over the films' average
+    ratings, unweighted; the mean is exact and rounded half up to ``scale``
+    places, the spread is the population standard deviation.  Rated films
+    with a rating and a company take part; companies with fewer than
+    ``min_movies`` of them are left out.  One aggregate per company, combined
+    partially per task.
+    """
+    films = rated(catalog, "production_company").filter(
+        F.col("production_company").isNotNull() & F.col("avg_rating").isNotNull()
+    )
+    tenths = (F.col("avg_rating") * 10).cast("long")
+    return (
+        films.groupBy("production_company")
+        .agg(
+            F.count(F.lit(1)).alias("rated_count"),
+            ratio_half_up(F.sum(tenths), F.count(F.lit(1)) * 10, scale).alias("mean_rating"),
+            F.stddev_pop(F.col("avg_rating").cast("double")).alias("rating_stddev"),
+            F.min("avg_rating").cast("double").alias("min_rating"),
+            F.max("avg_rating").cast("double").alias("max_rating"),
+            F.count_if(F.col("avg_rating") < 5).cast("long").alias("below_5_count"),
+        )
+        .filter(F.col("rated_count") >= min_movies)
+    )
+
+
+STUDIO_RATING_SPREAD_SQL = f"""
+SELECT m.production_company, CAST(COUNT(*) AS BIGINT) AS rated_count,
+       {ratio_sql('SUM(CAST(r.avg_rating * 10 AS BIGINT))', 'COUNT(*) * 10', 2)} AS mean_rating,
+       stddev_pop(CAST(r.avg_rating AS DOUBLE)) AS rating_stddev,
+       CAST(MIN(r.avg_rating) AS DOUBLE) AS min_rating, CAST(MAX(r.avg_rating) AS DOUBLE) AS max_rating,
+       CAST(COUNT(*) FILTER (WHERE r.avg_rating < 5) AS BIGINT) AS below_5_count
+FROM movies m JOIN ratings r ON m.id = r.movie_id
+WHERE m.production_company IS NOT NULL AND r.avg_rating IS NOT NULL
+GROUP BY 1 HAVING COUNT(*) >= 2
+"""

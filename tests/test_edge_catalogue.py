@@ -299,3 +299,23 @@ def test_genre_share_trend_changes_from_previous_stored_year(cat):
         ("Thriller", 2017, 1, 3, 0.3333, None),
         ("Thriller", 2019, 1, 2, 0.5, 0.1667),
     ]
+
+
+def test_studio_rating_spread(cat):
+    got = tuples(ratings.studio_rating_spread(cat).orderBy("production_company"))
+    assert [r[:3] + r[4:] for r in got] == [("Alpha", 2, 8.25, 8.2, 8.3, 0), ("Beta", 2, 8.15, 8.0, 8.3, 0)]
+    assert got[0][3] == pytest.approx(0.05, abs=1e-12)
+    assert got[1][3] == pytest.approx(0.15, abs=1e-12)
+    assert tuples(ratings.studio_rating_spread(cat, min_movies=3)) == []
+
+
+def test_genre_language_lift(cat):
+    got = tuples(market.genre_language_lift(cat).orderBy("language", "genre"))
+    assert got == [
+        ("English", "Drama", 2, 2, 1.0, 1.0, 1.0),
+        ("English", "Thriller", 1, 1, 1.0, 1.0, 1.0),
+        ("Hindi", "Comedy", 1, 1, 1.0, 0.6667, 1.5),
+        ("Hindi", "Drama", 2, 2, 1.0, 0.6667, 1.5),
+        ("Hindi", "Thriller", 2, 1, 0.5, 0.6667, 0.75),
+        ("Tamil", "Thriller", 1, 0, 0.0, 0.0, None),
+    ]
