@@ -12,7 +12,9 @@ single slice, so for them this is the plain equi-join on the group.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -26,14 +28,19 @@ def shared_group_pairs(
     ordered: bool = False,
     hot_pairs: int = 1_000_000,
     buckets: int = 64,
+    left_cols: Sequence[str] = (),
+    aggs: Sequence[Column] = (),
 ) -> DataFrame:
     """Pairs (left_item, right_item) with the number of distinct groups both belong to.
 
     ``left`` and ``right`` hold (group, item) memberships, repeats allowed.
     With ``ordered`` the pair must satisfy left_item < right_item (pairs of one
-    member set, each unordered pair once).
+    member set, each unordered pair once).  ``left_cols`` are further columns
+    of ``left`` that depend only on the group (such as a film's rating); they
+    travel with every pair of the group, so ``aggs`` can summarise them per
+    pair next to the count.
     """
-    lhs = left.select(group, left_item).distinct()
+    lhs = left.select(group, left_item, *left_cols).distinct()
     rhs = right.select(group, right_item).distinct()
     sizes = (
         lhs.groupBy(group)
@@ -43,11 +50,11 @@ def shared_group_pairs(
     )
     slice_of = F.when(F.col("_hot"), F.pmod(F.xxhash64(left_item), F.lit(buckets))).otherwise(F.lit(0))
     copies = F.sequence(F.lit(0), F.when(F.col("_hot"), F.lit(buckets - 1)).otherwise(F.lit(0)))
-    lhs = lhs.join(sizes, group).select(group, left_item, slice_of.cast("bigint").alias("_slice"))
+    lhs = lhs.join(sizes, group).select(group, left_item, *left_cols, slice_of.cast("bigint").alias("_slice"))
     rhs = rhs.join(sizes, group).select(
         group, right_item, F.explode(copies.cast("array<bigint>")).alias("_slice")
     )
     pairs = lhs.join(rhs, [group, "_slice"]).drop("_slice")
     if ordered:
         pairs = pairs.filter(F.col(left_item) < F.col(right_item))
-    return pairs.groupBy(left_item, right_item).agg(F.count(F.lit(1)).alias(count_col))
+    return pairs.groupBy(left_item, right_item).agg(F.count(F.lit(1)).alias(count_col), *aggs)

@@ -6,7 +6,7 @@ from decimal import Decimal
 import pytest
 
 from reelframe import schema as S
-from reelframe.plans import crew, genres, market, profiling, ratings, releases
+from reelframe.plans import crew, genres, market, network, profiling, ratings, releases
 from reelframe.sources.catalog import Catalog
 
 D = datetime.date
@@ -319,3 +319,12 @@ def test_genre_language_lift(cat):
         ("Hindi", "Thriller", 2, 1, 0.5, 0.6667, 0.75),
         ("Tamil", "Thriller", 1, 0, 0.0, 0.0, None),
     ]
+
+
+def test_proven_creative_teams(cat):
+    got = tuples(network.proven_creative_teams(cat, min_films=2).orderBy("actor_id"))
+    assert got == [
+        ("p4", "Rue", "p1", "Ash", 2, 2, 2000, 8.3),
+        ("p4", "Rue", "p3", "Kai", 2, 2, 2000, 8.3),
+    ]
+    assert tuples(network.proven_creative_teams(cat)) == []

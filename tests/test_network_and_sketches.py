@@ -112,3 +112,24 @@ def test_salted_pairs_equal_plain_pairs(spark):
     assert got == sorted(tuple(r) for r in plain.collect())
     assert len(got) == 30 * 29 // 2
     assert ("p01", "p02", 2) in got
+
+
+def test_salted_pairs_carry_group_columns(spark):
+    # Made-up memberships and scores for the test: group g1 takes the salted path.
+    from pyspark.sql import functions as F
+
+    from reelframe.operators.pairs import shared_group_pairs
+
+    lead = spark.createDataFrame(
+        [("g1", "d1", 5), ("g1", "d2", 5), ("g2", "d1", 7), ("g2", "d1", 7)], "g string, d string, score int"
+    )
+    members = spark.createDataFrame([("g1", f"x{i}") for i in range(20)] + [("g2", "x1")], "g string, x string")
+    aggs = (F.sum("score").alias("score_sum"),)
+    kwargs = dict(left_cols=("score",), aggs=aggs)
+    plain = shared_group_pairs(lead, members, "g", "d", "x", "n", hot_pairs=10**9, **kwargs)
+    salted = shared_group_pairs(lead, members, "g", "d", "x", "n", hot_pairs=10, buckets=4, **kwargs)
+    got = sorted(tuple(r) for r in salted.collect())
+    assert got == sorted(tuple(r) for r in plain.collect())
+    assert len(got) == 40
+    assert ("d1", "x1", 2, 12) in got
+    assert ("d2", "x1", 1, 5) in got
