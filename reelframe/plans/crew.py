@@ -616,6 +616,75 @@ FROM s LEFT JOIN people p ON s.name_id = p.id WHERE s.movie_count >= 3
 """
 
 
+@analysis
+def studio_talent_loyalty(catalog, scale: int = 4):
+    """Per company: dated films, people credited, and the share of films that bring someone back.
+
+    Tells studios that keep their crews from those that recast.  A film brings
+    someone back when one of its directors or cast members is credited on an
+    earlier film (strictly earlier release date) of the same company.  Films
+    without a company or a release date cannot be placed and are left out.
+    Credits are distinct (film, person) pairs from both credit tables.  The
+    first date of each (company, person) is an aggregate, and credits are
+    joined back to it, so no window partition holds a hot company or the
+    placeholder cast member; adaptive execution splits a skewed join key.
+    """
+    films = catalog.movies.filter(
+        F.col("production_company").isNotNull() & F.col("date_published").isNotNull()
+    ).select(F.col("id").alias("movie_id"), "production_company", "date_published")
+    credits = (
+        catalog.director_mapping.select("movie_id", "name_id")
+        .unionByName(catalog.role_mapping.select("movie_id", "name_id"))
+        .distinct()
+    )
+    placed = credits.join(films, "movie_id", "inner")
+    keys = ["production_company", "name_id"]
+    first = placed.groupBy(*keys).agg(F.min("date_published").alias("_first"))
+    returning = (
+        placed.join(first, keys, "inner")
+        .filter(F.col("date_published") > F.col("_first"))
+        .select("production_company", "movie_id")
+        .distinct()
+        .groupBy("production_company")
+        .agg(F.count(F.lit(1)).alias("_returning"))
+    )
+    people = first.groupBy("production_company").agg(F.count(F.lit(1)).alias("_people"))
+    counts = films.groupBy("production_company").agg(F.count(F.lit(1)).alias("movie_count"))
+    back = F.coalesce("_returning", F.lit(0)).cast("long")
+    return (
+        counts.join(people, "production_company", "left")
+        .join(returning, "production_company", "left")
+        .select(
+            "production_company",
+            "movie_count",
+            F.coalesce("_people", F.lit(0)).cast("long").alias("people_count"),
+            back.alias("returning_films"),
+            ratio_half_up(back, F.col("movie_count"), scale).alias("returning_share"),
+        )
+    )
+
+
+STUDIO_TALENT_LOYALTY_SQL = f"""
+WITH f AS (
+  SELECT id, production_company AS company, date_published AS d FROM movies
+  WHERE production_company IS NOT NULL AND date_published IS NOT NULL),
+c AS (SELECT movie_id, name_id FROM director_mapping UNION SELECT movie_id, name_id FROM role_mapping),
+cf AS (SELECT f.company, c.name_id, f.id, f.d FROM c JOIN f ON c.movie_id = f.id),
+fst AS (SELECT company, name_id, MIN(d) AS fd FROM cf GROUP BY 1, 2),
+back AS (
+  SELECT DISTINCT cf.company, cf.id FROM cf JOIN fst ON cf.company = fst.company AND cf.name_id = fst.name_id
+  WHERE cf.d > fst.fd),
+s AS (SELECT company, COUNT(*) AS movie_count FROM f GROUP BY 1),
+p AS (SELECT company, COUNT(*) AS people_count FROM fst GROUP BY 1),
+b AS (SELECT company, COUNT(*) AS returning_films FROM back GROUP BY 1)
+SELECT s.company AS production_company, CAST(s.movie_count AS BIGINT) AS movie_count,
+       CAST(COALESCE(p.people_count, 0) AS BIGINT) AS people_count,
+       CAST(COALESCE(b.returning_films, 0) AS BIGINT) AS returning_films,
+       {ratio_sql('COALESCE(b.returning_films, 0)', 's.movie_count', 4)} AS returning_share
+FROM s LEFT JOIN p ON s.company = p.company LEFT JOIN b ON s.company = b.company
+"""
+
+
 @analysis
 def namesake_groups(catalog):
     """Display names shared by two or more different people, with their ids."""

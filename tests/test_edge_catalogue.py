@@ -328,3 +328,23 @@ def test_proven_creative_teams(cat):
         ("p4", "Rue", "p3", "Kai", 2, 2, 2000, 8.3),
     ]
     assert tuples(network.proven_creative_teams(cat)) == []
+
+
+def test_studio_talent_loyalty(cat):
+    got = tuples(crew.studio_talent_loyalty(cat).orderBy("production_company"))
+    assert got == [("Alpha", 2, 3, 1, 0.5), ("Beta", 2, 4, 0, 0.0), ("Gamma", 1, 1, 0, 0.0)]
+
+
+def test_studio_talent_loyalty_same_day_is_not_earlier(spark, cat):
+    extra = spark.createDataFrame(
+        [("m7", "Twin", 2017, datetime.date(2017, 3, 5), 90, "USA", None, "English", "Alpha")], S.MOVIES
+    )
+    more = Catalog.from_tables(
+        {
+            **dict(cat.items()),
+            "movies": cat.movies.unionByName(extra),
+            "role_mapping": cat.role_mapping.unionByName(spark.createDataFrame([("m7", "p1", "actor")], S.ROLE_MAPPING)),
+        }
+    )
+    got = tuples(crew.studio_talent_loyalty(more).filter("production_company = 'Alpha'"))
+    assert got == [("Alpha", 3, 3, 1, 0.3333)]
