@@ -156,3 +156,58 @@ SELECT id,
             THEN CAST(regexp_replace(regexp_extract(s, '^\S+\s+(.*)$', 1), '^\s+|\s+$', '', 'g') AS BIGINT) END AS amount
 FROM t
 """
+
+
+@analysis
+def release_window_competition(catalog):
+    """Per release week: films released, rated films, votes drawn, and films released nearby.
+
+    Finds release windows with little competition.  Weeks start on Monday;
+    ``nearby_movie_count`` counts the films released in the week itself and
+    in the weeks just before and after it.  Films without a release date are
+    left out; unrated films count as films without votes.  The nearby count
+    spreads each week's count to itself and its two neighbours and sums by
+    target week, an aggregate instead of a window over all weeks, so no single
+    task sees the whole calendar.
+    """
+    r = catalog.ratings.select(F.col("movie_id").alias("id"), F.lit(True).alias("_rated"), "total_votes")
+    films = catalog.movies.filter(F.col("date_published").isNotNull()).select(
+        "id", F.to_date(F.date_trunc("week", "date_published")).alias("week_start")
+    )
+    weekly = (
+        films.join(r, "id", "left")
+        .groupBy("week_start")
+        .agg(
+            F.count(F.lit(1)).alias("movie_count"),
+            F.count("_rated").alias("rated_count"),
+            F.sum("total_votes").alias("total_votes"),
+        )
+    )
+    week = F.col("week_start")
+    spread = weekly.select(
+        F.explode(F.array(F.date_sub(week, 7), week, F.date_add(week, 7))).alias("week_start"), "movie_count"
+    )
+    nearby = spread.groupBy("week_start").agg(F.sum("movie_count").alias("nearby_movie_count"))
+    return weekly.join(nearby, "week_start", "inner").select(
+        "week_start",
+        "movie_count",
+        "rated_count",
+        F.col("total_votes").cast("long"),
+        F.col("nearby_movie_count").cast("long"),
+    )
+
+
+RELEASE_WINDOW_COMPETITION_SQL = """
+WITH w AS (
+  SELECT CAST(date_trunc('week', m.date_published) AS DATE) AS week_start, r.movie_id AS rated, r.total_votes
+  FROM movies m LEFT JOIN ratings r ON m.id = r.movie_id WHERE m.date_published IS NOT NULL),
+k AS (
+  SELECT week_start, COUNT(*) AS movie_count, COUNT(rated) AS rated_count, SUM(total_votes) AS total_votes
+  FROM w GROUP BY 1),
+n AS (
+  SELECT a.week_start, SUM(b.movie_count) AS nearby
+  FROM k a JOIN k b ON b.week_start BETWEEN a.week_start - 7 AND a.week_start + 7 GROUP BY 1)
+SELECT k.week_start, CAST(k.movie_count AS BIGINT) AS movie_count, CAST(k.rated_count AS BIGINT) AS rated_count,
+       CAST(k.total_votes AS BIGINT) AS total_votes, CAST(n.nearby AS BIGINT) AS nearby_movie_count
+FROM k JOIN n ON k.week_start = n.week_start
+"""

@@ -348,3 +348,14 @@ def test_studio_talent_loyalty_same_day_is_not_earlier(spark, cat):
     )
     got = tuples(crew.studio_talent_loyalty(more).filter("production_company = 'Alpha'"))
     assert got == [("Alpha", 3, 3, 1, 0.3333)]
+
+
+def test_release_window_competition_weeks_start_on_monday(cat):
+    got = tuples(releases.release_window_competition(cat).orderBy("week_start"))
+    assert got == [
+        (D(2017, 2, 27), 1, 1, 1000, 1),
+        (D(2017, 3, 20), 1, 1, 1001, 2),
+        (D(2017, 3, 27), 1, 1, 1000, 2),
+        (D(2018, 12, 31), 1, 0, None, 3),
+        (D(2019, 1, 7), 2, 2, 5000, 3),
+    ]
