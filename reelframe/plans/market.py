@@ -435,3 +435,78 @@ SELECT g.language, g.genre, CAST(g.rc AS BIGINT) AS rated_count, CAST(g.hc AS BI
        {ratio_sql('g.hc * l.lr', 'g.rc * l.lh', 4)} AS lift
 FROM g JOIN l ON g.language = l.language
 """
+
+
+@analysis
+def market_entry_benchmarks(catalog, above: float = 8, scale: int = 4):
+    """Per producing country and stored year: how films of newcomers fare against established companies.
+
+    Sizes the risk of entering a market.  A company enters a country in the
+    first stored year in which one of its films lists that country; its films
+    of that year there are newcomer films, its later ones established films.
+    In the catalogue's first year every company is new, so read that year as
+    a baseline.  Per country and year: companies entering, newcomer and
+    established films, and the hit rate (hits over rated films, rounded half up
+    to ``scale`` places) of each.  Films without a company or year are left
+    out; the country column is read as a list (items trimmed, compared
+    exactly).  Entry years are an aggregate per (country, company) joined
+    back to the films, so a hot country or studio is combined map-side.
+    """
+    films = rated_films(catalog, "country", "production_company", "year").filter(
+        F.col("production_company").isNotNull() & F.col("year").isNotNull()
+    )
+    items = films.select(
+        _film_items("country").alias("country"),
+        "production_company",
+        "year",
+        "_rated",
+        (F.col("avg_rating") > above).alias("_hit"),
+    )
+    keys = ["country", "production_company"]
+    entry = items.groupBy(*keys).agg(F.min("year").alias("_entry"))
+    tagged = items.join(entry, keys, "inner").withColumn("_new", F.col("year") == F.col("_entry"))
+    new, old = F.col("_new"), ~F.col("_new")
+    rated_ = F.col("_rated").isNotNull()
+    per_year = tagged.groupBy("country", "year").agg(
+        F.count_if(new).cast("long").alias("newcomer_films"),
+        F.count_if(new & rated_).alias("_new_rated"),
+        F.count_if(new & F.col("_hit")).alias("_new_hits"),
+        F.count_if(old).cast("long").alias("established_films"),
+        F.count_if(old & rated_).alias("_old_rated"),
+        F.count_if(old & F.col("_hit")).alias("_old_hits"),
+    )
+    entering = entry.groupBy("country", F.col("_entry").alias("year")).agg(
+        F.count(F.lit(1)).alias("_entering")
+    )
+    return per_year.join(entering, ["country", "year"], "left").select(
+        "country",
+        "year",
+        F.coalesce("_entering", F.lit(0)).cast("long").alias("entering_companies"),
+        "newcomer_films",
+        ratio_half_up("_new_hits", "_new_rated", scale).alias("newcomer_hit_rate"),
+        "established_films",
+        ratio_half_up("_old_hits", "_old_rated", scale).alias("established_hit_rate"),
+    )
+
+
+MARKET_ENTRY_BENCHMARKS_SQL = f"""
+WITH items AS (
+  SELECT unnest({_items_sql('country')}) AS country, m.production_company AS company, m.year,
+         r.movie_id IS NOT NULL AS rated, r.avg_rating > 8 AS hit
+  FROM movies m LEFT JOIN ratings r ON m.id = r.movie_id
+  WHERE m.country IS NOT NULL AND m.production_company IS NOT NULL AND m.year IS NOT NULL),
+e AS (SELECT country, company, MIN(year) AS entry FROM items GROUP BY 1, 2),
+t AS (SELECT i.*, i.year = e.entry AS new FROM items i JOIN e ON i.country = e.country AND i.company = e.company),
+y AS (
+  SELECT country, year,
+         COUNT(*) FILTER (WHERE new) AS nf, COUNT(*) FILTER (WHERE new AND rated) AS nr,
+         COUNT(*) FILTER (WHERE new AND hit) AS nh,
+         COUNT(*) FILTER (WHERE NOT new) AS ef, COUNT(*) FILTER (WHERE NOT new AND rated) AS er,
+         COUNT(*) FILTER (WHERE NOT new AND hit) AS eh
+  FROM t GROUP BY 1, 2),
+n AS (SELECT country, entry AS year, COUNT(*) AS entering FROM e GROUP BY 1, 2)
+SELECT y.country, y.year, CAST(COALESCE(n.entering, 0) AS BIGINT) AS entering_companies,
+       CAST(y.nf AS BIGINT) AS newcomer_films, {ratio_sql('y.nh', 'y.nr', 4)} AS newcomer_hit_rate,
+       CAST(y.ef AS BIGINT) AS established_films, {ratio_sql('y.eh', 'y.er', 4)} AS established_hit_rate
+FROM y LEFT JOIN n ON y.country = n.country AND y.year = n.year
+"""

@@ -359,3 +359,14 @@ def test_release_window_competition_weeks_start_on_monday(cat):
         (D(2018, 12, 31), 1, 0, None, 3),
         (D(2019, 1, 7), 2, 2, 5000, 3),
     ]
+
+
+def test_market_entry_benchmarks(cat):
+    got = tuples(market.market_entry_benchmarks(cat).orderBy("country", "year"))
+    assert got == [
+        ("France", 2018, 1, 1, None, 0, None),
+        ("India", 2017, 2, 2, 1.0, 0, None),
+        ("India", 2019, 0, 0, None, 1, 0.0),
+        ("USA", 2017, 1, 2, 1.0, 0, None),
+        ("USA", 2019, 1, 1, 0.0, 0, None),
+    ]
