@@ -13,7 +13,10 @@ The memberships are the large input and every round joins them twice, once
 by node and once by group.  Two copies are therefore kept, hash-partitioned
 by node and by group, so a round shuffles only the label tables (one row per
 node) and partially aggregated group minima, never the memberships again.
-A lost cached block is rebuilt from the written membership table.
+A lost cached block is rebuilt from the written membership table.  Once a
+round's labels are written, the previous round's table is no longer read and
+is removed, and so is the membership table once the rounds are done; the
+job removes only tables it wrote itself in this run.
 """
 
 from __future__ import annotations
@@ -22,7 +25,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelframe.runtime import work_dir
+from reelframe.runtime import remove_own_folder, work_dir
 
 
 def _cut(df: DataFrame, folder: str, name: str) -> DataFrame:
@@ -55,7 +58,8 @@ def min_label_components(
     ``members`` holds (node, group) memberships; two nodes are linked when they
     share a group.  ``component_id`` is the smallest node id of the component.
     """
-    folder = work_dir(members.sparkSession, "components")
+    spark = members.sparkSession
+    folder = work_dir(spark, "components")
     m = _cut(members.select(F.col(node).alias("_n"), F.col(group).alias("_g")).distinct(), folder, "members")
     labels = _cut(m.select("_n").distinct().select("_n", F.col("_n").alias("_l")), folder, "labels-0")
     by_node, by_group = _kept_by(m, "_n"), _kept_by(m, "_g")
@@ -78,6 +82,7 @@ def min_label_components(
                 f"labels-{i}",
             )
             labels = new_labels.drop("_changed")
+            remove_own_folder(spark, f"{folder}/labels-{i - 1}")
             if new_labels.filter("_changed").limit(1).count() == 0:
                 break
         else:
@@ -85,6 +90,7 @@ def min_label_components(
     finally:
         by_node.unpersist()
         by_group.unpersist()
+        remove_own_folder(spark, f"{folder}/members")
     sizes = labels.groupBy("_l").agg(F.count(F.lit(1)).alias("component_size"))
     return labels.join(sizes, "_l").select(
         F.col("_n").alias(node), F.col("_l").alias("component_id"), "component_size"

@@ -14,7 +14,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 
 from reelframe.plans import crew, genres, market, profiling, ratings, releases
-from reelframe.runtime import input_tag, job_dir
+from reelframe.runtime import filesystem, hadoop_path, input_tag, job_dir
 from reelframe.sources.catalog import Catalog
 
 # The standard analyses, answering the catalogue questions with their default parameters.
@@ -65,18 +65,9 @@ STANDARD_ANALYSES = {
 }
 
 
-def _path(spark: SparkSession, path: str):
-    return spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-
-
-def _fs(spark: SparkSession, path: str):
-    p = _path(spark, path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """Whether ``folder`` holds a committed result."""
-    return _fs(spark, folder).exists(_path(spark, f"{folder}/_SUCCESS"))
+    return filesystem(spark, folder).exists(hadoop_path(spark, f"{folder}/_SUCCESS"))
 
 
 def write_result(df: DataFrame, out: str, name: str) -> str:
@@ -85,9 +76,9 @@ def write_result(df: DataFrame, out: str, name: str) -> str:
     final = f"{out}/{name}"
     staging = f"{out}/_staging/{name}-{uuid.uuid4().hex}"
     df.write.mode("errorifexists").parquet(staging)
-    fs = _fs(spark, final)
-    fs.mkdirs(_path(spark, out))
-    if not fs.rename(_path(spark, staging), _path(spark, final)):
+    fs = filesystem(spark, final)
+    fs.mkdirs(hadoop_path(spark, out))
+    if not fs.rename(hadoop_path(spark, staging), hadoop_path(spark, final)):
         if not is_complete(spark, final):
             raise RuntimeError(f"could not move the result of {name} into {final}")
     return final

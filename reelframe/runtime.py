@@ -56,3 +56,23 @@ def job_dir(spark: SparkSession, job: str) -> str:
     """
     base = configured_dir(spark) or checkpoint_dir(spark)
     return f"{base.rstrip('/')}/reelframe/{job}"
+
+
+def hadoop_path(spark: SparkSession, path: str):
+    """``path`` as a Hadoop ``Path``, for file-system calls on any cluster storage."""
+    return spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+
+
+def filesystem(spark: SparkSession, path: str):
+    """The Hadoop file system holding ``path``."""
+    return hadoop_path(spark, path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the calling job created itself in the same run.
+
+    Only for intermediate tables a job wrote under its own run folder (see
+    ``work_dir``); never for a path that came from an argument, a setting or
+    the data.
+    """
+    filesystem(spark, path).delete(hadoop_path(spark, path), True)
