@@ -50,3 +50,17 @@ def list_items(col) -> Column:
     """Split a comma-separated list into trimmed, non-empty items (an array)."""
     items = F.transform(F.split(_col(col), ","), strip_blank)
     return F.filter(items, lambda s: s != "")
+
+
+# A colon and the subtitle after it, and a trailing sequel number: digits, or a Roman numeral, optionally after "part".
+_SUBTITLE = r"\s*:.*$"
+_SEQUEL_NUMBER = r"\s+(part\s+)?(\d+|[ivx]+)$"
+
+
+def title_stem(col) -> Column:
+    """The title a series shares: lower-cased, trimmed, without subtitle or sequel number.
+
+    'Echo 2', 'Echo II' and 'Echo: The Return' all give 'echo'.
+    """
+    t = F.lower(strip_blank(col))
+    return strip_blank(F.regexp_replace(F.regexp_replace(t, _SUBTITLE, ""), _SEQUEL_NUMBER, ""))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reelframe.functions.bands import rating_band
 from reelframe.functions.numeric import mean_half_up, ratio_half_up, weighted_rating, wr_denominator, wr_numerator
-from reelframe.functions.text import contains_ci, equals_ci, starts_with_ci, starts_with_word_ci
+from reelframe.functions.text import contains_ci, equals_ci, starts_with_ci, starts_with_word_ci, title_stem
 from reelframe.operators.labels import sorted_joined
 from reelframe.operators.profile import frequency
 from reelframe.operators.ranking import leaderboard
@@ -530,3 +530,84 @@ FROM movies m JOIN ratings r ON m.id = r.movie_id
 WHERE m.production_company IS NOT NULL AND r.avg_rating IS NOT NULL
 GROUP BY 1 HAVING COUNT(*) >= 2
 """
+
+
+@analysis
+def sequel_performance(catalog, scale: int = 2):
+    """Per company and title stem: the original film and how its follow-ups are rated against it.
+
+    Judges whether follow-ups pay off.  Films of one company whose titles
+    share a stem (lower-cased, trimmed, without a subtitle after a colon or a
+    trailing sequel number) form a series; the original is the earliest
+    release (ties: the smallest id) and every later film is a follow-up.  Per
+    series with at least one follow-up: the original's rating and votes, the
+    follow-ups, how many are rated, their mean rating (exact, rounded half up
+    to ``scale`` places) and how many are rated above the original.  Films
+    without a title, company or release date are left out.  The original is
+    the minimum of (date, id) structs, an aggregate, and the follow-ups are
+    counted after joining that one row per series back.
+    """
+    films = catalog.movies.filter(
+        F.col("title").isNotNull()
+        & F.col("production_company").isNotNull()
+        & F.col("date_published").isNotNull()
+    ).select("id", "title", "production_company", "date_published", title_stem("title").alias("title_stem"))
+    films = films.filter(F.col("title_stem") != "")
+    keys = ["production_company", "title_stem"]
+    originals = films.groupBy(*keys).agg(
+        F.min(F.struct("date_published", "id", "title")).alias("_first"), F.count(F.lit(1)).alias("_films")
+    ).filter(F.col("_films") >= 2)
+    r = catalog.ratings.select("movie_id", "avg_rating", "total_votes")
+    series = originals.select(
+        *keys,
+        F.col("_first.id").alias("original_id"),
+        F.col("_first.title").alias("original_title"),
+    ).join(r.withColumnRenamed("movie_id", "original_id"), "original_id", "left")
+    follow_ups = (
+        films.join(series.select(*keys, "original_id", F.col("avg_rating").alias("_original_rating")), keys, "inner")
+        .filter(F.col("id") != F.col("original_id"))
+        .join(r.withColumnRenamed("movie_id", "id"), "id", "left")
+    )
+    tenths = (F.col("avg_rating") * 10).cast("long")
+    scored = follow_ups.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("follow_up_count"),
+        F.count("avg_rating").alias("rated_follow_ups"),
+        ratio_half_up(F.sum(tenths), F.count(tenths) * 10, scale).alias("follow_up_mean_rating"),
+        F.count_if(F.col("avg_rating") > F.col("_original_rating")).cast("long").alias("better_follow_ups"),
+    )
+    return series.join(scored, keys, "inner").select(
+        "production_company",
+        "title_stem",
+        "original_id",
+        "original_title",
+        F.col("avg_rating").cast("double").alias("original_rating"),
+        F.col("total_votes").alias("original_votes"),
+        "follow_up_count",
+        "rated_follow_ups",
+        "follow_up_mean_rating",
+        "better_follow_ups",
+    )
+
+
+SEQUEL_PERFORMANCE_SQL = rf"""
+WITH f AS (
+  SELECT id, title, production_company AS company, date_published AS d,
+         regexp_replace(regexp_replace(regexp_replace(lower(regexp_replace(title, '^\s+|\s+$', '', 'g')),
+           '\s*:.*$', ''), '\s+(part\s+)?(\d+|[ivx]+)$', ''), '^\s+|\s+$', '', 'g') AS stem
+  FROM movies WHERE title IS NOT NULL AND production_company IS NOT NULL AND date_published IS NOT NULL),
+o AS (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY company, stem ORDER BY d, id) AS pos FROM f WHERE stem <> ''),
+s AS (SELECT company, stem, id AS original_id, title AS original_title FROM o WHERE pos = 1),
+u AS (
+  SELECT o.company, o.stem, COUNT(*) AS n, COUNT(r.avg_rating) AS rated,
+         {ratio_sql('SUM(CAST(r.avg_rating * 10 AS BIGINT))', 'COUNT(r.avg_rating) * 10', 2)} AS mean_rating,
+         COUNT(*) FILTER (WHERE r.avg_rating > ro.avg_rating) AS better
+  FROM o JOIN s ON o.company = s.company AND o.stem = s.stem
+  LEFT JOIN ratings r ON o.id = r.movie_id LEFT JOIN ratings ro ON s.original_id = ro.movie_id
+  WHERE o.pos > 1 GROUP BY 1, 2)
+SELECT s.company AS production_company, s.stem AS title_stem, s.original_id, s.original_title,
+       CAST(ro.avg_rating AS DOUBLE) AS original_rating, ro.total_votes AS original_votes,
+       CAST(u.n AS BIGINT) AS follow_up_count, CAST(u.rated AS BIGINT) AS rated_follow_ups,
+       u.mean_rating AS follow_up_mean_rating, CAST(u.better AS BIGINT) AS better_follow_ups
+FROM s JOIN u ON s.company = u.company AND s.stem = u.stem LEFT JOIN ratings ro ON s.original_id = ro.movie_id
+"""

@@ -370,3 +370,26 @@ def test_market_entry_benchmarks(cat):
         ("USA", 2017, 1, 2, 1.0, 0, None),
         ("USA", 2019, 1, 1, 0.0, 0, None),
     ]
+
+
+def test_sequel_performance(spark, cat):
+    # Made-up follow-up films for the test.
+    extra = spark.createDataFrame(
+        [
+            ("m7", "The River 2", 2018, D(2018, 5, 1), 100, "India", None, "Hindi", "Alpha"),
+            ("m8", "The River: Rapids", 2019, D(2019, 2, 1), 100, "India", None, "Hindi", "Alpha"),
+            ("m9", "THE RIVER II", 2019, D(2019, 6, 1), 100, "India", None, "Hindi", "Beta"),
+        ],
+        S.MOVIES,
+    )
+    more = Catalog.from_tables(
+        {
+            **dict(cat.items()),
+            "movies": cat.movies.unionByName(extra),
+            "ratings": cat.ratings.unionByName(
+                spark.createDataFrame([("m7", Decimal("9.0"), 10, 9), ("m9", Decimal("7.0"), 5, 7)], S.RATINGS)
+            ),
+        }
+    )
+    got = tuples(ratings.sequel_performance(more))
+    assert got == [("Alpha", "the river", "m1", "The River", 8.2, 1000, 2, 1, 9.0, 1)]
