@@ -47,3 +47,15 @@ def duration_band(col="duration", edges: Sequence[int] = (90, 120, 150)) -> Colu
     bands += [(c < hi, f"{lo}-{hi - 1}") for lo, hi in zip(edges, edges[1:])]
     bands.append((c >= edges[-1], f"{edges[-1]} and over"))
     return bucketize(bands, "unknown")
+
+
+def size_band(col, edges: Sequence[int] = (1, 3, 6, 11)) -> Column:
+    """Band of a count from ascending band ``edges``: 'none' below the first edge, then ranges.
+
+    The default edges give 'none', '1-2', '3-5', '6-10' and '11 and more'.
+    """
+    c = F.col(col) if isinstance(col, str) else col
+    bands = [(c < edges[0], "none")]
+    bands += [(c < hi, f"{lo}-{hi - 1}") for lo, hi in zip(edges, edges[1:])]
+    bands.append((c >= edges[-1], f"{edges[-1]} and more"))
+    return bucketize(bands, "none")

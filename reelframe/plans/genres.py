@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from reelframe.functions.bands import size_band
 from reelframe.functions.numeric import mean_half_up, ratio_half_up_units
 from reelframe.functions.text import equals_ci
 from reelframe.operators.labels import empty_if_null, label_arrays
@@ -12,7 +13,8 @@ from reelframe.operators.pairs import shared_group_pairs
 from reelframe.operators.profile import frequency
 from reelframe.operators.ranking import leaderboard
 from reelframe.operators.windows import running_stats
-from reelframe.plans.sql import mean_sql
+from reelframe.plans.ratings import performance_aggs, performance_cols, rated_films
+from reelframe.plans.sql import PERFORMANCE, mean_sql
 from reelframe.sources.catalog import analysis
 
 
@@ -362,3 +364,44 @@ def distinct_cast_per_genre_approx(catalog, lg_config_k: int = 16):
             F.hll_sketch_estimate(F.hll_union_agg("_cast")).cast("long").alias("cast_count"),
         )
     )
+
+
+@analysis
+def cast_size_effect(catalog, edges=(1, 3, 6, 11), above: float = 8, scale: int = 4):
+    """Per genre label and band of cast size: films, rated films, hits, hit rate, votes and weighted rating.
+
+    Shows whether ensemble casts pay off within a kind of film.  A film's cast
+    size is its number of distinct credited cast members (any category);
+    films without credits fall in the band 'none'.  Bands come from ascending
+    ``edges`` (by default none, 1-2, 3-5, 6-10, 11 and more).  Cast sizes are
+    counted per film first, so the joins run at film grain, and genre rows are
+    reduced to distinct (film, label) pairs.
+    """
+    sizes = (
+        catalog.role_mapping.select("movie_id", "name_id")
+        .distinct()
+        .groupBy("movie_id")
+        .agg(F.count(F.lit(1)).alias("_cast"))
+        .withColumnRenamed("movie_id", "id")
+    )
+    labels = catalog.genre.select(F.col("movie_id").alias("id"), "genre").distinct()
+    films = rated_films(catalog).join(sizes, "id", "left").join(labels, "id", "inner")
+    band = size_band(F.coalesce(F.col("_cast"), F.lit(0)), edges)
+    return (
+        films.groupBy("genre", band.alias("cast_band"))
+        .agg(*performance_aggs(above))
+        .select("genre", "cast_band", *performance_cols(scale))
+    )
+
+
+CAST_SIZE_EFFECT_SQL = f"""
+WITH c AS (SELECT movie_id, COUNT(DISTINCT name_id) AS n FROM role_mapping GROUP BY 1),
+p AS (SELECT DISTINCT movie_id, genre FROM genre),
+b AS (
+  SELECT m.id, CASE WHEN COALESCE(c.n, 0) < 1 THEN 'none' WHEN c.n < 3 THEN '1-2' WHEN c.n < 6 THEN '3-5'
+                    WHEN c.n < 11 THEN '6-10' ELSE '11 and more' END AS cast_band
+  FROM movies m LEFT JOIN c ON m.id = c.movie_id)
+SELECT p.genre, b.cast_band, {PERFORMANCE}
+FROM b JOIN p ON b.id = p.movie_id JOIN movies m ON m.id = b.id LEFT JOIN ratings r ON m.id = r.movie_id
+GROUP BY 1, 2
+"""

@@ -393,3 +393,14 @@ def test_sequel_performance(spark, cat):
     )
     got = tuples(ratings.sequel_performance(more))
     assert got == [("Alpha", "the river", "m1", "The River", 8.2, 1000, 2, 1, 9.0, 1)]
+
+
+def test_cast_size_effect(cat):
+    got = tuples(genres.cast_size_effect(cat).orderBy("genre", "cast_band"))
+    assert got == [
+        ("Comedy", "1-2", 1, 1, 1, 1.0, 1000, 8.3),
+        ("Comedy", "none", 1, 0, 0, None, None, None),
+        ("Drama", "1-2", 2, 2, 2, 1.0, 2000, 8.3),
+        ("Drama", "none", 2, 2, 2, 1.0, 6001, 8.2),
+        ("Thriller", "1-2", 2, 2, 1, 0.5, 1000, 8.2),
+    ]
