@@ -685,6 +685,74 @@ FROM s LEFT JOIN p ON s.company = p.company LEFT JOIN b ON s.company = b.company
 """
 
 
+@analysis
+def director_debut_outcomes(catalog, above: float = 8, scale: int = 4):
+    """Per stored year: directors' debut films against their later films, by hits and votes.
+
+    Sizes the risk of hiring a first-time director.  A director's debut is
+    their earliest dated film (ties: the smallest film id); every later
+    dated film is a later film.  Counts are per directing credit, so a film
+    directed by two people counts once for each.  In the catalogue's first
+    year every director debuts, so read that year as a baseline.  Per year:
+    debut and later credits, the hit rate of each (hits over rated films,
+    rounded half up to ``scale`` places) and the votes they drew.  The debut
+    is the minimum of (date, film) structs per director, an aggregate joined
+    back to the credits, so a prolific director never fills one window
+    partition.
+    """
+    dated = catalog.movies.filter(F.col("date_published").isNotNull()).select(
+        F.col("id").alias("movie_id"), "year", "date_published"
+    )
+    credits = catalog.director_mapping.select("name_id", "movie_id").distinct().join(dated, "movie_id", "inner")
+    debuts = credits.groupBy("name_id").agg(F.min(F.struct("date_published", "movie_id")).alias("_debut"))
+    r = catalog.ratings.select("movie_id", F.lit(True).alias("_rated"), "avg_rating", "total_votes")
+    tagged = (
+        credits.join(debuts, "name_id", "inner")
+        .withColumn("_first", F.col("movie_id") == F.col("_debut.movie_id"))
+        .join(r, "movie_id", "left")
+    )
+    first, later = F.col("_first"), ~F.col("_first")
+    rated_ = F.col("_rated").isNotNull()
+    hit = F.col("avg_rating") > above
+    per_year = tagged.groupBy("year").agg(
+        F.count_if(first).cast("long").alias("debut_credits"),
+        F.count_if(first & rated_).alias("_debut_rated"),
+        F.count_if(first & hit).alias("_debut_hits"),
+        F.sum(F.when(first, F.col("total_votes"))).cast("long").alias("debut_votes"),
+        F.count_if(later).cast("long").alias("later_credits"),
+        F.count_if(later & rated_).alias("_later_rated"),
+        F.count_if(later & hit).alias("_later_hits"),
+        F.sum(F.when(later, F.col("total_votes"))).cast("long").alias("later_votes"),
+    )
+    return per_year.select(
+        "year",
+        "debut_credits",
+        ratio_half_up("_debut_hits", "_debut_rated", scale).alias("debut_hit_rate"),
+        "debut_votes",
+        "later_credits",
+        ratio_half_up("_later_hits", "_later_rated", scale).alias("later_hit_rate"),
+        "later_votes",
+    )
+
+
+DIRECTOR_DEBUT_OUTCOMES_SQL = f"""
+WITH c AS (
+  SELECT DISTINCT d.name_id, d.movie_id, m.year, m.date_published AS dp
+  FROM director_mapping d JOIN movies m ON d.movie_id = m.id WHERE m.date_published IS NOT NULL),
+o AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY name_id ORDER BY dp, movie_id) = 1 AS debut FROM c),
+t AS (SELECT o.year, o.debut, r.movie_id IS NOT NULL AS rated, r.avg_rating > 8 AS hit, r.total_votes
+      FROM o LEFT JOIN ratings r ON o.movie_id = r.movie_id)
+SELECT year,
+       CAST(COUNT(*) FILTER (WHERE debut) AS BIGINT) AS debut_credits,
+       {ratio_sql('COUNT(*) FILTER (WHERE debut AND hit)', 'COUNT(*) FILTER (WHERE debut AND rated)', 4)} AS debut_hit_rate,
+       CAST(SUM(total_votes) FILTER (WHERE debut) AS BIGINT) AS debut_votes,
+       CAST(COUNT(*) FILTER (WHERE NOT debut) AS BIGINT) AS later_credits,
+       {ratio_sql('COUNT(*) FILTER (WHERE NOT debut AND hit)', 'COUNT(*) FILTER (WHERE NOT debut AND rated)', 4)} AS later_hit_rate,
+       CAST(SUM(total_votes) FILTER (WHERE NOT debut) AS BIGINT) AS later_votes
+FROM t GROUP BY year
+"""
+
+
 @analysis
 def namesake_groups(catalog):
     """Display names shared by two or more different people, with their ids."""

@@ -404,3 +404,11 @@ def test_cast_size_effect(cat):
         ("Drama", "none", 2, 2, 2, 1.0, 6001, 8.2),
         ("Thriller", "1-2", 2, 2, 1, 0.5, 1000, 8.2),
     ]
+
+
+def test_director_debut_outcomes(cat):
+    got = tuples(crew.director_debut_outcomes(cat).orderBy("year"))
+    assert got == [
+        (2017, 1, 1.0, 1000, 2, 1.0, 2001),
+        (2018, 1, None, None, 0, None, None),
+    ]
