@@ -6,7 +6,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from reelframe.functions.bands import size_band
-from reelframe.functions.numeric import mean_half_up, ratio_half_up_units
+from reelframe.functions.numeric import mean_half_up, ratio_half_up, ratio_half_up_units
 from reelframe.functions.text import equals_ci
 from reelframe.operators.labels import empty_if_null, label_arrays
 from reelframe.operators.pairs import shared_group_pairs
@@ -14,7 +14,7 @@ from reelframe.operators.profile import frequency
 from reelframe.operators.ranking import leaderboard
 from reelframe.operators.windows import running_stats
 from reelframe.plans.ratings import performance_aggs, performance_cols, rated_films
-from reelframe.plans.sql import PERFORMANCE, mean_sql
+from reelframe.plans.sql import PERFORMANCE, mean_sql, ratio_sql
 from reelframe.sources.catalog import analysis
 
 
@@ -270,6 +270,72 @@ FROM l a JOIN l b ON a.movie_id = b.movie_id AND a.genre < b.genre GROUP BY 1, 2
 """
 
 
+@analysis
+def genre_crossover_hits(catalog, above: float = 8, scale: int = 4):
+    """Pairs of labels on the same films: films, rated films, hits and hit rate, beside each label's own hit rate.
+
+    Judges whether blending two kinds of film pays off: compare the pair's
+    hit rate with the rates of its two labels over all their films.  Labels
+    are distinct non-null (film, label) pairs; each film counts once per pair
+    of its labels (``genre_a < genre_b`` in exact text order).  Hit rates are
+    hits over rated films, rounded half up to ``scale`` places.  The film's
+    rating travels with the label pairs of the salted pair operator, so no
+    join at pair grain is needed; per-label rates join after aggregation, one
+    row per label.
+    """
+    labels = catalog.genre.filter(F.col("genre").isNotNull()).select("movie_id", "genre").distinct()
+    r = catalog.ratings.select("movie_id", F.lit(True).alias("_rated"), "avg_rating")
+    rated_labels = labels.join(r, "movie_id", "left")
+    hit = F.col("avg_rating") > above
+    pairs = shared_group_pairs(
+        rated_labels.withColumnRenamed("genre", "genre_a"),
+        labels.withColumnRenamed("genre", "genre_b"),
+        "movie_id",
+        "genre_a",
+        "genre_b",
+        "movie_count",
+        ordered=True,
+        left_cols=("_rated", "avg_rating"),
+        aggs=(F.count("_rated").alias("rated_count"), F.count_if(hit).cast("long").alias("hit_count")),
+    )
+    single = rated_labels.groupBy("genre").agg(
+        ratio_half_up(F.count_if(hit), F.count("_rated"), scale).alias("_rate")
+    )
+    rate_a = single.select(F.col("genre").alias("genre_a"), F.col("_rate").alias("genre_a_hit_rate"))
+    rate_b = single.select(F.col("genre").alias("genre_b"), F.col("_rate").alias("genre_b_hit_rate"))
+    return (
+        pairs.join(rate_a, "genre_a", "inner")
+        .join(rate_b, "genre_b", "inner")
+        .select(
+            "genre_a",
+            "genre_b",
+            "movie_count",
+            "rated_count",
+            "hit_count",
+            ratio_half_up("hit_count", "rated_count", scale).alias("hit_rate"),
+            "genre_a_hit_rate",
+            "genre_b_hit_rate",
+        )
+    )
+
+
+GENRE_CROSSOVER_HITS_SQL = f"""
+WITH p AS (SELECT DISTINCT movie_id, genre FROM genre WHERE genre IS NOT NULL),
+s AS (
+  SELECT p.genre, COUNT(r.movie_id) AS rc, COUNT(*) FILTER (WHERE r.avg_rating > 8) AS hc
+  FROM p LEFT JOIN ratings r ON p.movie_id = r.movie_id GROUP BY 1),
+x AS (
+  SELECT a.genre AS genre_a, b.genre AS genre_b, COUNT(*) AS n, COUNT(r.movie_id) AS rc,
+         COUNT(*) FILTER (WHERE r.avg_rating > 8) AS hc
+  FROM p a JOIN p b ON a.movie_id = b.movie_id AND a.genre < b.genre
+  LEFT JOIN ratings r ON a.movie_id = r.movie_id GROUP BY 1, 2)
+SELECT x.genre_a, x.genre_b, CAST(x.n AS BIGINT) AS movie_count, CAST(x.rc AS BIGINT) AS rated_count,
+       CAST(x.hc AS BIGINT) AS hit_count, {ratio_sql('x.hc', 'x.rc', 4)} AS hit_rate,
+       {ratio_sql('sa.hc', 'sa.rc', 4)} AS genre_a_hit_rate, {ratio_sql('sb.hc', 'sb.rc', 4)} AS genre_b_hit_rate
+FROM x JOIN s sa ON x.genre_a = sa.genre JOIN s sb ON x.genre_b = sb.genre
+"""
+
+
 @analysis
 def genre_share_trend(catalog, scale: int = 4):
     """Per label and stored year: films, the year's films, the label's share and its change.

@@ -412,3 +412,11 @@ def test_director_debut_outcomes(cat):
         (2017, 1, 1.0, 1000, 2, 1.0, 2001),
         (2018, 1, None, None, 0, None, None),
     ]
+
+
+def test_genre_crossover_hits(cat):
+    got = tuples(genres.genre_crossover_hits(cat).orderBy("genre_a", "genre_b"))
+    assert got == [
+        ("Comedy", "Drama", 1, 1, 1, 1.0, 1.0, 1.0),
+        ("Drama", "Thriller", 1, 1, 1, 1.0, 1.0, 0.5),
+    ]
