@@ -160,8 +160,11 @@ def passes(failed: Column, policy: str = "v1") -> Column:
 
 def keep_good(docs: DataFrame, policy: str = "v1", text: str = "text") -> DataFrame:
     """The rows of ``docs`` whose text satisfies ``policy``, with their columns unchanged."""
-    ledger = spare(docs, "_ledger")
-    return measure(docs, text, ledger).filter(passes(F.col(ledger)["failed"], policy)).drop(ledger)
+    # A filter moves below the columns it needs by repeating their expressions, which here would grow without
+    # bound.  A row number that the filter also reads keeps it where it stands.
+    ledger, row = spare(docs, "_ledger"), spare(docs, "_row")
+    measured = measure(docs, text, ledger).withColumn(row, F.monotonically_increasing_id())
+    return measured.filter(passes(F.col(ledger)["failed"], policy) & (F.col(row) >= 0)).drop(ledger, row)
 
 
 def ablation(ledger: DataFrame, failed: str = "failed", policy: str = "v1") -> DataFrame:
