@@ -7,8 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelframe.llm import decontaminate, packing, quality, secrets, simhash
+from reelframe.llm import decontaminate, packing, quality, secrets, simhash, spans, surrogates, toxicity, warc
 from reelframe.llm.tables import read
+from reelframe.runtime import work_dir
 
 VOCABULARY = "word_bpe_49k.json"
 
@@ -51,3 +52,34 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The SimHash fingerprint and near-duplicate group of every document."""
     groups = simhash.near_duplicates(read(spark, folder, "documents"))
     return groups.select("doc_id", simhash.as_hex(F.col("fingerprint")).alias("fingerprint"), "component_id")
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """A toxicity score for every document; a third of the documents, by a hash of the id, is held out of training."""
+    docs = read(spark, folder, "documents").select("doc_id", "text")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1, F.lit(False))
+    labels = read(spark, folder, "labels").filter(~held_out).select("doc_id", "toxic")
+    model = toxicity.learn(docs.filter(~held_out), labels)
+    scored = docs.select("doc_id", held_out.alias("held_out"), toxicity.score(F.col("text"), model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
+
+
+def private_data_replaced(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents that held personal data, with surrogates in its place.
+
+    The key comes from the environment variable SURROGATE_KEY; without one, a
+    new key is drawn, so that surrogates can't be linked across runs.
+    """
+    key = os.environ.get("SURROGATE_KEY", "").encode()[:64] or os.urandom(32)
+    docs = read(spark, folder, "documents").select("doc_id", "text")
+    return surrogates.pseudonymise(docs, key, changed_only=True)
+
+
+def repeated_passages_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents that repeat a passage of an earlier one, without it."""
+    return spans.without_repeats(read(spark, folder, "documents").select("doc_id", "text"), changed_only=True)
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """All pages written to web archives and read back, one row per record."""
+    return warc.round_trip(read(spark, folder, "pages"), work_dir(spark, "archives"))
