@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelframe.llm import decontaminate, packing, quality, secrets, simhash, spans, surrogates, toxicity, warc
+from reelframe.llm import decontaminate, extract, packing, quality, secrets, simhash, spans, surrogates, toxicity, warc
 from reelframe.llm.tables import read
 from reelframe.runtime import work_dir
 
@@ -83,3 +83,10 @@ def repeated_passages_removed(spark: SparkSession, folder: str) -> DataFrame:
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """All pages written to web archives and read back, one row per record."""
     return warc.round_trip(read(spark, folder, "pages"), work_dir(spark, "archives"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = read(spark, folder, "pages")
+    texts = pages.select("page_id", "url", extract.extract(F.col("html")).alias("text"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
