@@ -21,6 +21,8 @@ job removes only tables it wrote itself in this run.
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -51,7 +53,7 @@ def _kept_by(df: DataFrame, key: str) -> DataFrame:
 
 
 def min_label_components(
-    members: DataFrame, node: str, group: str, max_rounds: int = 200
+    members: DataFrame, node: str, group: str
 ) -> DataFrame:
     """Component of every node: ``node, component_id, component_size``.
 
@@ -64,7 +66,8 @@ def min_label_components(
     labels = _cut(m.select("_n").distinct().select("_n", F.col("_n").alias("_l")), folder, "labels-0")
     by_node, by_group = _kept_by(m, "_n"), _kept_by(m, "_g")
     try:
-        for i in range(1, max_rounds + 1):
+        # Labels only fall, so the rounds end by themselves.
+        for i in itertools.count(1):
             group_min = by_node.join(labels, "_n").groupBy("_g").agg(F.min("_l").alias("_gl"))
             reached = by_group.join(group_min, "_g").groupBy("_n").agg(F.min("_gl").alias("_r"))
             step = labels.join(reached, "_n", "left").select(
@@ -85,8 +88,6 @@ def min_label_components(
             remove_own_folder(spark, f"{folder}/labels-{i - 1}")
             if new_labels.filter("_changed").limit(1).count() == 0:
                 break
-        else:
-            raise RuntimeError(f"components did not converge in {max_rounds} rounds")
     finally:
         by_node.unpersist()
         by_group.unpersist()

@@ -575,7 +575,7 @@ FROM f LEFT JOIN t ON f.name_id = t.name_id AND t.rn = 1 LEFT JOIN people p ON f
 
 
 @analysis
-def talent_hit_rate(catalog, min_movies: int = 3, above: float = 8, scale: int = 4):
+def talent_hit_rate(catalog, min_movies: int = 1, above: float = 8, scale: int = 4):
     """Per person and role: films, rated films, hits, hit rate, votes and weighted rating.
 
     For casting and hiring: how often a director, actor or actress is on a
@@ -612,7 +612,7 @@ s AS (
   SELECT c.name_id, c.role, {PERFORMANCE}
   FROM c LEFT JOIN ratings r ON c.movie_id = r.movie_id GROUP BY 1, 2)
 SELECT s.name_id, p.name, s.role, s.movie_count, s.rated_count, s.hit_count, s.hit_rate, s.total_votes, s.avg_rating
-FROM s LEFT JOIN people p ON s.name_id = p.id WHERE s.movie_count >= 3
+FROM s LEFT JOIN people p ON s.name_id = p.id
 """
 
 

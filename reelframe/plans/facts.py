@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from reelframe.operators.labels import empty_if_null, label_arrays
 from reelframe.plans.genres import film_genre_arrays
-from reelframe.runtime import job_dir
+from reelframe.runtime import input_tag, job_dir
 from reelframe.sources.catalog import Catalog, analysis
 
 FACT_COLUMNS = (
@@ -101,9 +101,9 @@ def read_movie_fact_table(spark, path: str):
 def publish_movie_fact_table(spark, folder: str, out: str | None = None):
     """Build the wide film table from the catalogue in ``folder``, write it and return it.
 
-    ``out`` defaults to this job's folder under the session's shared
-    checkpoint folder.
+    ``out`` defaults to this job's folder for this catalogue under the
+    session's shared checkpoint folder.
     """
-    out = out or f"{job_dir(spark, 'movie_fact_table')}/table"
+    out = out or f"{job_dir(spark, 'movie_fact_table')}/{input_tag(folder)}"
     write_movie_fact_table(Catalog.load(spark, folder), out)
     return read_movie_fact_table(spark, out)

@@ -34,7 +34,9 @@ def film_features(catalog) -> DataFrame:
         "id",
         F.coalesce(F.col("duration"), F.lit(0)).cast("double").alias("duration_min"),
         F.col("duration").isNull().cast("double").alias("duration_missing"),
-        F.lower(strip_blank(F.element_at(list_items("country"), 1))).alias("main_country"),
+        F.coalesce(
+            F.transform(list_items("country"), lambda x: F.lower(strip_blank(x))), F.array().cast("array<string>")
+        ).alias("country_items"),
         F.coalesce(
             F.transform(list_items("languages"), lambda x: F.lower(x)), F.array().cast("array<string>")
         ).alias("language_items"),
@@ -55,16 +57,15 @@ def film_features(catalog) -> DataFrame:
 
 
 def hit_pipeline(num_features: int = 1 << 14, reg: float = 0.01) -> Pipeline:
-    """Feature hashing of studio and country, term hashing of label lists, logistic regression."""
+    """Feature hashing of the studio, term hashing of countries, genres and languages, logistic regression."""
     return Pipeline(
         stages=[
-            FeatureHasher(
-                inputCols=["main_country", "studio"], outputCol="_cat", numFeatures=num_features
-            ),
+            FeatureHasher(inputCols=["studio"], outputCol="_studio", numFeatures=num_features),
+            HashingTF(inputCol="country_items", outputCol="_countries", numFeatures=1 << 10, binary=True),
             HashingTF(inputCol="genre_items", outputCol="_genres", numFeatures=1 << 10, binary=True),
             HashingTF(inputCol="language_items", outputCol="_langs", numFeatures=1 << 10, binary=True),
             VectorAssembler(
-                inputCols=["_cat", "_genres", "_langs", "duration_min", "duration_missing"],
+                inputCols=["_studio", "_countries", "_genres", "_langs", "duration_min", "duration_missing"],
                 outputCol="features",
             ),
             LogisticRegression(

@@ -14,7 +14,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 
 from reelframe.plans import crew, genres, market, profiling, ratings, releases
-from reelframe.runtime import filesystem, hadoop_path, input_tag, job_dir
+from reelframe.runtime import filesystem, hadoop_path, input_tag, job_dir, tables_tag
 from reelframe.sources.catalog import Catalog
 
 # The standard analyses, answering the catalogue questions with their default parameters.
@@ -112,8 +112,9 @@ def run_suite(
 def analysis_suite_run(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Run every standard analysis on the catalogue in ``folder``.
 
-    ``out`` defaults to this job's folder (per input folder) under the
-    session's shared checkpoint folder.
+    ``out`` defaults to this job's folder under the session's shared checkpoint
+    folder, one for each state of the tables: an interrupted run resumes, and
+    replaced tables are analysed anew.
     """
-    out = out or f"{job_dir(spark, 'analysis_suite_run')}/{input_tag(folder)}"
+    out = out or f"{job_dir(spark, 'analysis_suite_run')}/{input_tag(folder)}-{tables_tag(spark, folder)}"
     return run_suite(spark, Catalog.load(spark, folder), out)

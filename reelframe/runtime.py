@@ -76,3 +76,16 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
     the data.
     """
     filesystem(spark, path).delete(hadoop_path(spark, path), True)
+
+
+def tables_tag(spark: SparkSession, folder: str) -> str:
+    """A short tag of the present state of a folder's tables: names, sizes and times of their files."""
+    fs, seen = filesystem(spark, folder), []
+    open_ = [status for status in fs.globStatus(hadoop_path(spark, f"{folder}/*.parquet")) or []]
+    while open_:
+        status = open_.pop()
+        if status.isDirectory():
+            open_ += list(fs.listStatus(status.getPath()))
+        else:
+            seen.append(f"{status.getPath()} {status.getLen()} {status.getModificationTime()}")
+    return hashlib.sha1("\n".join(sorted(seen)).encode()).hexdigest()[:12]

@@ -20,13 +20,12 @@ from reelframe.sources.catalog import read_table
 from reelframe.streaming.snapshots import latest_snapshot, run_available
 
 
-def _stream(spark: SparkSession, landing: str, table: str, files_per_batch: int) -> DataFrame:
-    return (
-        spark.readStream.schema(S.SCHEMAS[table])
-        .option("pathGlobFilter", f"{table}*.parquet")
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(landing)
-    )
+def _stream(spark: SparkSession, landing: str, table: str, files_per_batch: int | None) -> DataFrame:
+    """The files of ``table``: single files or folders of part files whose names begin with the table's."""
+    reader = spark.readStream.schema(S.SCHEMAS[table])
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(f"{landing}/{table}*.parquet")
 
 
 def _job(spark: SparkSession, name: str, landing: str, job: str | None) -> str:
@@ -41,7 +40,7 @@ def monthly_counts_stream(stream: DataFrame) -> DataFrame:
 
 
 def release_stream_monthly_counts(
-    spark: SparkSession, landing: str, job: str | None = None, files_per_batch: int = 1
+    spark: SparkSession, landing: str, job: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """Films per stored year and month, maintained over film files arriving in ``landing``.
 
@@ -71,7 +70,7 @@ def ratings_stream_studio_votes(
     landing: str,
     movies_folder: str | None = None,
     job: str | None = None,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Votes per company, maintained over rating files arriving in ``landing``.
 

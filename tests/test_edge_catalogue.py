@@ -286,7 +286,7 @@ def test_talent_hit_rate(cat):
         ("p4", "Rue", "director", 3, 3, 3, 1.0, 3001, 8.3),
         ("p9", None, "director", 1, 0, 0, None, None, None),
     ]
-    assert tuples(crew.talent_hit_rate(cat).select("name_id")) == [("p4",)]
+    assert tuples(crew.talent_hit_rate(cat, min_movies=3).select("name_id")) == [("p4",)]
 
 
 def test_genre_share_trend_changes_from_previous_stored_year(cat):

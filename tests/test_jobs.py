@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from reelframe import schema as S
 from reelframe.plans import facts, profiling, releases, suite
+from reelframe.runtime import tables_tag
 from reelframe.sources import load, merge
 from reelframe.sources.catalog import Catalog, read_table
 from reelframe.streaming import jobs
@@ -32,12 +33,32 @@ def test_monthly_stream_equals_batch_over_batches(spark, sf001):
     landing = tempfile.mkdtemp(prefix="landing-")
     _split_into_landing(sf001, "movies", 4, landing)
     job = tempfile.mkdtemp(prefix="job-")
-    got = jobs.release_stream_monthly_counts(spark, landing, job=job)
+    got = jobs.release_stream_monthly_counts(spark, landing, job=job, files_per_batch=1)
     expected = releases.releases_by_month(spark, sf001)
     assert spark_rows(got) == spark_rows(expected)
     assert len([d for d in os.listdir(f"{job}/results") if d.startswith("batch=")]) == 4
 
 
+def test_streams_read_tables_stored_as_folders(spark, sf001):
+    landing = tempfile.mkdtemp(prefix="landing-")
+    for table in ("movies", "ratings"):
+        read_table(spark, sf001, table).repartition(3).write.parquet(os.path.join(landing, f"{table}.parquet"))
+    months = jobs.release_stream_monthly_counts(spark, landing, job=tempfile.mkdtemp(prefix="job-"))
+    assert spark_rows(months) == spark_rows(releases.releases_by_month(spark, sf001))
+    votes = jobs.ratings_stream_studio_votes(spark, landing, job=tempfile.mkdtemp(prefix="job-"))
+    assert spark_rows(votes) == sql_rows(sf001, jobs.RATINGS_STREAM_STUDIO_VOTES_SQL)
+
+
+def test_replaced_tables_get_a_new_tag(spark, sf001):
+    folder = tempfile.mkdtemp(prefix="tables-")
+    movies = read_table(spark, sf001, "movies")
+    movies.limit(5).write.parquet(os.path.join(folder, "movies.parquet"))
+    before = tables_tag(spark, folder)
+    assert tables_tag(spark, folder) == before
+    movies.limit(9).write.mode("overwrite").parquet(os.path.join(folder, "movies.parquet"))
+    assert tables_tag(spark, folder) != before
+
+
 def test_monthly_stream_resumes_without_double_counting(spark, sf001):
     staging = tempfile.mkdtemp(prefix="staging-")
     files = _split_into_landing(sf001, "movies", 3, staging)
