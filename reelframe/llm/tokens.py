@@ -4,10 +4,15 @@ A tokenizer that drops white space and never merges across it gives a text the
 ids of its blank-separated words, one after the other.  Words repeat, so each
 worker encodes a word once and looks it up from then on.  The memory is
 bounded: it is emptied when it holds ``MAX_WORDS`` words.
+
+Texts are composed (NFC) and lower-cased as a whole, and a full stop or comma
+behind a word is set apart, since it is a token of its own.  That spares the
+tokenizer's slower normalisation and leaves far fewer different words.
 """
 
 from __future__ import annotations
 
+import re
 import unicodedata
 from collections.abc import Iterator
 from functools import lru_cache
@@ -18,20 +23,30 @@ from tokenizers import Tokenizer, normalizers
 MAX_WORDS = 600_000
 CHARS_AT_ONCE = 4_000_000
 
+_STOP = re.compile(r"[.,](?<=[^\W_][.,])(?=[ \n])")
+
+#: The character that stands for each byte in the vocabulary: itself if it is visible, else one from 256 on.
+_VISIBLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+_BYTE_CHARS = {byte: 256 + n for n, byte in enumerate(sorted(set(range(256)) - _VISIBLE))}
+
 
-def _is_normal(word: str) -> bool:
-    """Whether composing and lower-casing character by character leaves ``word`` as it is."""
-    return word == word.lower() and (word.isascii() or unicodedata.is_normalized("NFC", word))
+def normal(text: str) -> str:
+    """``text`` composed and lower-cased character by character."""
+    if text.isascii():
+        return text.lower()
+    text = unicodedata.normalize("NFC", text)
+    # As a whole, a capital sigma would become a final one at the end of a word.
+    return "".join(map(str.lower, text)) if "Σ" in text else text.lower()
 
 
 class WordTokenizer:
     """Encodes texts to little-endian unsigned 32-bit ids, without special tokens."""
 
     def __init__(self, path: str) -> None:
-        self._full = Tokenizer.from_file(path)
-        self._plain = Tokenizer.from_file(path)
-        self._plain.normalizer = normalizers.Sequence([])
-        self._model = self._plain.model
+        self._tokenizer = Tokenizer.from_file(path)
+        self._tokenizer.normalizer = normalizers.Sequence([])
+        self._model = self._tokenizer.model
+        self._bytes = [n.to_bytes(4, "little") for n in range(self._tokenizer.get_vocab_size())]
         self._ids: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
@@ -43,7 +58,7 @@ class WordTokenizer:
         part: list[list[str]] = []
         chars = 0
         for text in texts:
-            part.append(text.replace("\n", " ").split(" "))
+            part.append(_STOP.sub(r" \g<0>", normal(text)).replace("\n", " ").split(" "))
             chars += len(text)
             if chars > CHARS_AT_ONCE:
                 yield from self._look_up(part)
@@ -54,33 +69,21 @@ class WordTokenizer:
         if len(self._ids) > MAX_WORDS:
             self._ids = {}
         self._learn(set().union(*texts) - self._ids.keys())
+        known = self._ids.__getitem__
         for words in texts:
-            yield b"".join([self._ids[word] for word in words])
+            yield b"".join(map(known, words))
 
     def _learn(self, words: set[str]) -> None:
-        """Remember the ids of ``words``.
-
-        Letters and the full stop or comma behind them are separate tokens,
-        so "word." needs just the ids of "word" and ".".  Lower-casing ASCII
-        beforehand spares the tokenizer's slower normalisation.
-        """
-        stems = {}
+        """Remember the ids of ``words``; those of letters alone need no splitting and go straight to the model."""
+        ids, tokenize, rest = self._bytes, self._model.tokenize, []
         for word in words:
-            stem = word[:-1] if word[-1:] in (".", ",") and word[:-1].isalpha() else word
-            stems[word] = stem.lower() if stem.isascii() else stem
-        missing = {stem for stem in stems.values() if stem not in self._ids} | ({".", ","} - self._ids.keys())
-        # ASCII letters are one piece in the model's own alphabet, so they need no splitting either.
-        letters = {stem for stem in missing if stem.isascii() and stem.isalpha()}
-        for stem in letters:
-            self._ids[stem] = b"".join(token.id.to_bytes(4, "little") for token in self._model.tokenize(stem))
-        plain = [stem for stem in missing - letters if _is_normal(stem)]
-        other = [stem for stem in missing - letters if not _is_normal(stem)]
-        for tokenizer, part in ((self._plain, plain), (self._full, other)):
-            for stem, encoding in zip(part, tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                self._ids[stem] = np.array(encoding.ids, dtype="<u4").tobytes()
-        for word, stem in stems.items():
-            tail = self._ids[word[-1]] if len(word) > len(stem) else b""
-            self._ids[word] = self._ids[stem] + tail
+            if not word.isalpha():
+                rest.append(word)
+                continue
+            spelled = word if word.isascii() else word.encode().decode("latin-1").translate(_BYTE_CHARS)
+            self._ids[word] = b"".join([ids[token.id] for token in tokenize(spelled)])
+        for word, encoding in zip(rest, self._tokenizer.encode_batch_fast(rest, add_special_tokens=False)):
+            self._ids[word] = np.array(encoding.ids, dtype="<u4").tobytes()
 
 
 @lru_cache(maxsize=2)
