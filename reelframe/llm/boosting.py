@@ -45,11 +45,10 @@ def fit(x: np.ndarray, y: np.ndarray) -> list[Tree]:
 
 
 def log_odds(trees: list[Tree], x: np.ndarray) -> np.ndarray:
-    """The log odds of each row of ``x``."""
-    total, rows = np.zeros(len(x)), np.arange(len(x))
-    for feature, threshold, value in trees:
-        node = np.zeros(len(x), np.int64)
-        for _ in range(DEPTH):
-            node = 2 * node + 1 + (x[rows, feature[node]] > threshold[node])
-        total += value[node - (2**DEPTH - 1)]
-    return total
+    """The log odds of each row of ``x``; every row walks down all trees at once."""
+    feature, threshold, value = (np.array(part) for part in zip(*trees))
+    tree, row = np.arange(len(trees)), np.arange(len(x))[:, None]
+    node = np.zeros((len(x), len(trees)), np.int64)
+    for _ in range(DEPTH):
+        node = 2 * node + 1 + (x[row, feature[tree, node]] > threshold[tree, node])
+    return value[tree, node - (2**DEPTH - 1)].sum(axis=1)
