@@ -48,6 +48,9 @@ _ENTITY = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in PATT
 #: A text without any of these has no entity; most texts end here.
 _HINT = re.compile(rf"[0-9@]|\b(?i:{'|'.join(_GROUP)})\b")
 
+#: The same for Spark: given names are looked for only before a blank and a character that may begin a family name.
+_MAYBE = rf"[0-9@]| (?=[^\sa-zа-яё0-9_])(?<=(?iu:{'|'.join(_GROUP)}) )"
+
 
 def entities(text: str | None) -> Iterator[tuple[str, re.Match]]:
     """Kind and place of every entity in a text."""
@@ -139,7 +142,7 @@ def pseudonymise(docs: DataFrame, key: bytes, text: str = "text", changed_only:
         return pd.Series(out, dtype=object)
 
     listed = F.pandas_udf(find, "array<struct<kind:string,value:string>>")(body)
-    texts = docs.filter(body.rlike("[0-9@]|(?iu)(" + "|".join(_GROUP) + ")"))
+    texts = docs.filter(body.rlike(_MAYBE))
     found = texts.select(F.sha2(body, 256).alias(mark), listed.alias("found")).select(mark, F.inline("found")).distinct()
     found = stored(found, "entities")
     names = distinct_surrogates(stored(found.select("kind", "value").distinct(), "distinct-entities"), key)
