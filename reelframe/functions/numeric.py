@@ -27,8 +27,9 @@ def ratio_half_up_units(num, den, scale: int) -> Column:
 
     ``num`` and ``den`` are integral columns and ``den`` is non-negative.  The
     result is a long, null when ``den`` is null or zero, or ``num`` is null.
+    The work is done in 38 digits, so sums over very large tables don't overflow.
     """
-    num, den = _col(num), _col(den)
+    num, den = _col(num).cast("decimal(38,0)"), _col(den).cast("decimal(38,0)")
     factor = 10**scale
     magnitude = int_div(F.abs(num) * (2 * factor) + den, F.nullif(den * 2, F.lit(0)))
     return F.when(num < 0, -magnitude).otherwise(magnitude)

@@ -696,33 +696,49 @@ def director_debut_outcomes(catalog, above: float = 8, scale: int = 4):
     year every director debuts, so read that year as a baseline.  Per year:
     debut and later credits, the hit rate of each (hits over rated films,
     rounded half up to ``scale`` places) and the votes they drew.  The debut
-    is the minimum of (date, film) structs per director, an aggregate joined
-    back to the credits, so a prolific director never fills one window
-    partition.
+    is the minimum per director of structs that carry the film's outcome, and
+    later films are a year's totals less its debuts.  No join or window runs
+    per director, so a prolific one is combined before any shuffle.
     """
     dated = catalog.movies.filter(F.col("date_published").isNotNull()).select(
         F.col("id").alias("movie_id"), "year", "date_published"
     )
     credits = catalog.director_mapping.select("name_id", "movie_id").distinct().join(dated, "movie_id", "inner")
-    debuts = credits.groupBy("name_id").agg(F.min(F.struct("date_published", "movie_id")).alias("_debut"))
-    r = catalog.ratings.select("movie_id", F.lit(True).alias("_rated"), "avg_rating", "total_votes")
-    tagged = (
-        credits.join(debuts, "name_id", "inner")
-        .withColumn("_first", F.col("movie_id") == F.col("_debut.movie_id"))
-        .join(r, "movie_id", "left")
-    )
-    first, later = F.col("_first"), ~F.col("_first")
-    rated_ = F.col("_rated").isNotNull()
-    hit = F.col("avg_rating") > above
-    per_year = tagged.groupBy("year").agg(
-        F.count_if(first).cast("long").alias("debut_credits"),
-        F.count_if(first & rated_).alias("_debut_rated"),
-        F.count_if(first & hit).alias("_debut_hits"),
-        F.sum(F.when(first, F.col("total_votes"))).cast("long").alias("debut_votes"),
-        F.count_if(later).cast("long").alias("later_credits"),
-        F.count_if(later & rated_).alias("_later_rated"),
-        F.count_if(later & hit).alias("_later_hits"),
-        F.sum(F.when(later, F.col("total_votes"))).cast("long").alias("later_votes"),
+    r = catalog.ratings.select(
+        "movie_id", F.lit(True).alias("_rated"), (F.col("avg_rating") > above).alias("_hit"), "total_votes"
+    )
+    outcomes = credits.join(r, "movie_id", "left")
+    film = F.struct("date_published", "movie_id", "year", "_rated", "_hit", "total_votes")
+    debuts = outcomes.groupBy("name_id").agg(F.min(film).alias("_debut")).select("_debut.*")
+
+    def sums(films, prefix: str):
+        return films.groupBy(F.col("year").alias(f"{prefix}year")).agg(
+            F.count(F.lit(1)).alias(f"{prefix}credits"),
+            F.count("_rated").alias(f"{prefix}rated"),
+            F.count_if("_hit").alias(f"{prefix}hits"),
+            F.count("total_votes").alias(f"{prefix}voted"),
+            F.sum("total_votes").cast("long").alias(f"{prefix}votes"),
+        )
+
+    def of_debuts(name: str):
+        return F.coalesce(f"_debut_{name}", F.lit(0))
+
+    def of_later(name: str):
+        return F.col(f"_all_{name}") - of_debuts(name)
+
+    years = sums(outcomes, "_all_").join(
+        sums(debuts, "_debut_"), F.col("_all_year").eqNullSafe(F.col("_debut_year")), "left"
+    )
+    per_year = years.select(
+        F.col("_all_year").alias("year"),
+        of_debuts("credits").cast("long").alias("debut_credits"),
+        of_debuts("rated").alias("_debut_rated"),
+        of_debuts("hits").alias("_debut_hits"),
+        F.col("_debut_votes").alias("debut_votes"),
+        of_later("credits").cast("long").alias("later_credits"),
+        of_later("rated").alias("_later_rated"),
+        of_later("hits").alias("_later_hits"),
+        F.when(of_later("voted") > 0, of_later("votes")).alias("later_votes"),
     )
     return per_year.select(
         "year",

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.sql import Column, Window
 from pyspark.sql import functions as F
 
 from reelframe.functions.bands import duration_band
@@ -407,9 +408,8 @@ def genre_language_lift(catalog, above: float = 8, scale: int = 4):
         .groupBy("language", "genre")
         .agg(F.count(F.lit(1)).alias("rated_count"), F.count_if("_hit").cast("long").alias("hit_count"))
     )
-    lift = ratio_half_up(
-        F.col("hit_count") * F.col("_language_rated"), F.col("rated_count") * F.col("_language_hits"), scale
-    )
+    hits, rated_ = F.col("hit_count").cast("decimal(19,0)"), F.col("rated_count").cast("decimal(19,0)")
+    lift = ratio_half_up(hits * F.col("_language_rated"), rated_ * F.col("_language_hits"), scale)
     return per_pair.join(per_language, "language", "inner").select(
         "language",
         "genre",
@@ -449,8 +449,8 @@ def market_entry_benchmarks(catalog, above: float = 8, scale: int = 4):
     established films, and the hit rate (hits over rated films, rounded half up
     to ``scale`` places) of each.  Films without a company or year are left
     out; the country column is read as a list (items trimmed, compared
-    exactly).  Entry years are an aggregate per (country, company) joined
-    back to the films, so a hot country or studio is combined map-side.
+    exactly).  Films are counted per country, company and year before entry
+    years are found, so even the largest company has just one row per year.
     """
     films = rated_films(catalog, "country", "production_company", "year").filter(
         F.col("production_company").isNotNull() & F.col("year").isNotNull()
@@ -462,26 +462,30 @@ def market_entry_benchmarks(catalog, above: float = 8, scale: int = 4):
         "_rated",
         (F.col("avg_rating") > above).alias("_hit"),
     )
-    keys = ["country", "production_company"]
-    entry = items.groupBy(*keys).agg(F.min("year").alias("_entry"))
-    tagged = items.join(entry, keys, "inner").withColumn("_new", F.col("year") == F.col("_entry"))
-    new, old = F.col("_new"), ~F.col("_new")
-    rated_ = F.col("_rated").isNotNull()
-    per_year = tagged.groupBy("country", "year").agg(
-        F.count_if(new).cast("long").alias("newcomer_films"),
-        F.count_if(new & rated_).alias("_new_rated"),
-        F.count_if(new & F.col("_hit")).alias("_new_hits"),
-        F.count_if(old).cast("long").alias("established_films"),
-        F.count_if(old & rated_).alias("_old_rated"),
-        F.count_if(old & F.col("_hit")).alias("_old_hits"),
+    per_company = items.groupBy("country", "production_company", "year").agg(
+        F.count(F.lit(1)).alias("_films"),
+        F.count("_rated").alias("_rated"),
+        F.count_if("_hit").alias("_hits"),
     )
-    entering = entry.groupBy("country", F.col("_entry").alias("year")).agg(
-        F.count(F.lit(1)).alias("_entering")
+    entry = F.min("year").over(Window.partitionBy("country", "production_company"))
+    new = F.col("_new")
+
+    def total(name: str, which: Column) -> Column:
+        return F.sum(F.when(which, F.col(name)).otherwise(0)).cast("long")
+
+    per_year = per_company.withColumn("_new", F.col("year") == entry).groupBy("country", "year").agg(
+        F.count_if(new).cast("long").alias("entering_companies"),
+        total("_films", new).alias("newcomer_films"),
+        total("_rated", new).alias("_new_rated"),
+        total("_hits", new).alias("_new_hits"),
+        total("_films", ~new).alias("established_films"),
+        total("_rated", ~new).alias("_old_rated"),
+        total("_hits", ~new).alias("_old_hits"),
     )
-    return per_year.join(entering, ["country", "year"], "left").select(
+    return per_year.select(
         "country",
         "year",
-        F.coalesce("_entering", F.lit(0)).cast("long").alias("entering_companies"),
+        "entering_companies",
         "newcomer_films",
         ratio_half_up("_new_hits", "_new_rated", scale).alias("newcomer_hit_rate"),
         "established_films",

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from reelframe.functions.bands import rating_band
@@ -392,9 +391,8 @@ def studio_genre_share(catalog, scale: int = 4):
     Genre rows are reduced to distinct (film, label) pairs, so a film counts
     once per label.  Films without a company count toward the totals of their
     label and year but get no row of their own.  Unrated films count as films
-    with no votes.  The totals are a window over the per-company sums, so the
-    second shuffle moves only aggregated rows, at most one per company, label
-    and year.  Shares are exact ratios rounded half up to ``scale`` places;
+    with no votes.  The totals are summed from the per-company rows and joined
+    back: one row per label and year, so no task holds all companies of a label.  Shares are exact ratios rounded half up to ``scale`` places;
     the vote share is null when the label's year has no votes.
     """
     pairs = catalog.genre.select(F.col("movie_id").alias("id"), "genre").distinct()
@@ -409,13 +407,11 @@ def studio_genre_share(catalog, scale: int = 4):
             F.coalesce(F.sum("total_votes"), F.lit(0)).cast("long").alias("total_votes"),
         )
     )
-    label_year = Window.partitionBy("genre", "year")
-    totals = per_company.select(
-        "*",
-        F.sum("movie_count").over(label_year).alias("genre_movie_count"),
-        F.sum("total_votes").over(label_year).alias("genre_total_votes"),
+    per_label = per_company.groupBy(F.col("genre").alias("_genre"), F.col("year").alias("_year")).agg(
+        F.sum("movie_count").alias("genre_movie_count"), F.sum("total_votes").alias("genre_total_votes")
     )
-    return totals.filter(F.col("production_company").isNotNull()).select(
+    same = F.col("genre").eqNullSafe(F.col("_genre")) & F.col("year").eqNullSafe(F.col("_year"))
+    return per_company.join(per_label, same).filter(F.col("production_company").isNotNull()).select(
         "production_company",
         "genre",
         "year",

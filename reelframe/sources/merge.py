@@ -24,8 +24,15 @@ def latest_per_key(batch: DataFrame, key: Sequence[str], order: Sequence[str]) -
     return batch.groupBy(*key).agg(winner.alias("_row")).select(*key, "_row.*")
 
 
-def upsert(table: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The table after merging ``batch`` (one row per key) into it."""
+def upsert(table: DataFrame, batch: DataFrame, key: Sequence[str], order: Sequence[str] = ()) -> DataFrame:
+    """The table after merging ``batch`` into it.
+
+    A batch that may hold several versions of a key needs ``order``, the
+    columns that tell which is the latest; only that one is merged.  Without
+    it, every batch row is taken as it is.
+    """
+    if order:
+        batch = latest_per_key(batch, key, order)
     kept = table.join(batch.select(*key), list(key), "left_anti")
     return kept.unionByName(batch.select(*table.columns))
 

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelframe import schema as S
+from reelframe.functions.numeric import ratio_half_up
 from reelframe.plans import facts, profiling, releases, suite
 from reelframe.runtime import tables_tag
 from reelframe.sources import load, merge
@@ -128,6 +129,21 @@ def test_upsert_matches_a_brute_force_merge(spark):
     assert summary == {"updated": 1, "inserted": 1, "untouched": 2}
 
 
+def test_upsert_merges_only_the_latest_version_of_a_key(spark):
+    # Made-up rows for the test: the batch holds two versions of film a.
+    table = spark.createDataFrame([("a", "Old A"), ("b", "Old B")], "id string, title string")
+    batch = spark.createDataFrame(
+        [("a", "First", 1), ("a", "Second", 2), ("c", "New C", 1)], "id string, title string, version int"
+    )
+    got = sorted(tuple(r) for r in merge.upsert(table, batch, ["id"], ["version"]).collect())
+    assert got == [("a", "Second"), ("b", "Old B"), ("c", "New C")]
+
+
+def test_ratios_of_very_large_counts_are_exact(spark):
+    counts = spark.createDataFrame([(6 * 10**18, 9 * 10**18), (-(10**18), 8 * 10**18)], "n long, d long")
+    assert [r[0] for r in counts.select(ratio_half_up("n", "d", 4)).collect()] == [0.6667, -0.125]
+
+
 def test_latest_per_key_keeps_the_greatest_row(spark):
     # Made-up rows for the test: two versions of film b.
     batch = spark.createDataFrame(
