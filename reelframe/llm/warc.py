@@ -129,7 +129,7 @@ def read_archives(spark: SparkSession, path: str, payloads: bool = True) -> Data
         return file[reachable(file["at"].to_numpy(), file["next"].to_numpy())]
 
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.txt").load(path).select("path", "content")
-    candidates = files.repartition(F.col("path")).mapInPandas(scan, _CANDIDATE)
+    candidates = files.mapInPandas(scan, _CANDIDATE)
     return candidates.groupBy("path").applyInPandas(keep_chain, _CANDIDATE).drop("path", "at", "next")
 
 
