@@ -1,11 +1,12 @@
 """Removing passages that repeat across texts, found as sliding spans of sentences.
 
-From every sentence on, the shortest run of at least ``MIN_SENTENCES``
-sentences with at least ``MIN_WORDS`` words is one span.  Spans are hashed and
-counted over all texts.  Every occurrence of a repeated span but the first in
-table order is marked, and marked sentences are removed, so one copy of each
-passage stays.  Because runs overlap, a repeated passage of any length is
-covered from its first whole sentence to its last.
+The shortest run of at least ``MIN_SENTENCES`` sentences with at least
+``MIN_WORDS`` words that begins at a sentence is one span, and so is the
+shortest one that ends there.  Spans are hashed and counted over all texts.
+Every occurrence of a repeated span but the first in table order is marked, and
+marked sentences are removed, so one copy of each passage stays.  Each sentence
+of a repeated passage is in a span inside the passage: in the one that begins
+with the passage or in the one that ends at the sentence.
 
 Only the hashes of spans are shuffled.  A passage that a third of all texts
 share is one row after counting, and its join starts from written tables, so
@@ -42,10 +43,12 @@ def spans(text: str) -> Iterator[tuple[int, int, int]]:
     parts = [" ".join(part.split()) for part in sentences(text)]
     sizes = np.cumsum([0] + [part.count(" ") + 1 if part else 0 for part in parts])
     digests = np.array([xxhash.xxh3_64_intdigest(part) for part in parts], dtype=np.uint64)
-    ends = np.maximum(np.searchsorted(sizes, sizes[:-1] + MIN_WORDS), np.arange(len(parts)) + MIN_SENTENCES)
-    for first, end in enumerate(ends.tolist()):
-        if end > len(parts):
-            break
+    places = np.arange(len(parts) + 1)
+    ends = np.maximum(np.searchsorted(sizes, sizes + MIN_WORDS), places + MIN_SENTENCES)
+    firsts = np.minimum(np.searchsorted(sizes, sizes - MIN_WORDS, side="right") - 1, places - MIN_SENTENCES)
+    runs = {(first, end) for first, end in enumerate(ends.tolist()) if end <= len(parts)}
+    runs.update((first, end) for end, first in enumerate(firsts.tolist()) if first >= 0)
+    for first, end in sorted(runs):
         yield xxhash.xxh3_64_intdigest(digests[first:end].tobytes()) - (1 << 63), first, end - 1
 
 
