@@ -1,15 +1,17 @@
 """Finding credentials in texts: a wide pattern, then a random forest that removes false positives.
 
-Every run of at least 16 key characters with a digit in it is a candidate.
-Most are no secrets: identifiers, card numbers, checksums, file names.  A
-random forest decides by the candidate's length, how its characters alternate,
+Every run of at least 16 key characters with a digit in it is a candidate, and
+so is whatever is assigned to a credential's name, such as ``password = "..."``,
+at any length and with any characters.  Most are no secrets: identifiers, card
+numbers, checksums, file names, variables.  A random forest decides by the candidate's length, how its characters alternate,
 how much of it dictionary words cover, whether it stands in a path, and the
 words around it.
 
 The forest learns from labelled findings.  Where a team has none yet,
 ``known_findings`` labels the candidates whose nature is certain: keys in a
 provider's own format or assigned to a credential's name are secrets; numbers,
-UUIDs and named checksums are not.
+UUIDs, named checksums and references to variables are not.  These keep their
+label, so the forest decides only about the rest.
 
 Everything runs as built-in expressions and Spark's own machine learning; no
 Python runs on the executors.  Candidates are found per different text, so
@@ -26,7 +28,19 @@ from pyspark.sql import functions as F
 
 from reelframe.llm.tables import spare, stored
 
-CANDIDATE = r"(?<![\w+/=-])(?=[A-Za-z_+/=-]*+[0-9])[A-Za-z0-9_+/=-]{16,}+"
+#: A credential's name, and the same up to the value assigned to it; all is bounded, as look-behinds need.
+_NAME = (
+    r"(?i:token|secret|passw(?:or)?d|passphrase|pwd|(?:api|access|private).?key|credentials?|auth(?!or)|bearer)"
+    r"(?:[_A-Z0-9-][\w-]{0,20})?"
+)
+_ASSIGNED = _NAME + r"[\"'`\]]{0,2}[ \t]{0,3}[:=]{1,2}>?[ \t]{0,3}"
+#: The first look-behind is short and spares most places the long ones.  Quoted values go to the closing quote, others to the next white space.  Key characters end with "=" only as padding.
+CANDIDATE = (
+    r"(?<=[:=]>?[ \t]{0,3}[\"'`]?)(?:"
+    + "|".join(rf"(?<={_ASSIGNED}{q})[^{q}\\\r\n]*+(?:\\.[^{q}\\\r\n]*+){{0,99}}(?<!{q})(?={q})" for q in "\"'`")
+    + rf"|(?<={_ASSIGNED}[\"'`]?)(?![:=>\"'`])\S*[^\s,;\"'`])"
+    r"|(?<![\w+/-])(?=[A-Za-z_+/-]*+[0-9])[A-Za-z0-9_+/-]{16,}+(?:={1,2}+(?=[\"'`]?(?:[\s,;.)\]}<]|$)))?+"
+)
 REDACTED = "<SECRET>"
 
 #: Upper bound of the labelled findings that the forest is fitted on.
@@ -78,7 +92,7 @@ def candidates(docs: DataFrame, text: str = "text") -> DataFrame:
         lambda value, i: F.struct(
             value.alias("value"),
             F.length(F.get("parts", i)).cast("long").alias("gap"),
-            F.right(F.get("parts", i), F.lit(40)).alias("before"),
+            F.right(F.concat(F.when(i > 0, F.get("found", i - 1)).otherwise(""), F.get("parts", i)), F.lit(40)).alias("before"),
             F.left(F.get("parts", i + 1), F.lit(40)).alias("after"),
         ),
     )
@@ -103,23 +117,35 @@ def candidates(docs: DataFrame, text: str = "text") -> DataFrame:
     )
 
 
+def _certain() -> Column:
+    """1 for certain secrets, 0 for certainly harmless candidates, null for all others."""
+    value, before = F.col("value"), F.col("before")
+    quoted = before.rlike(_ASSIGNED + "[\"'`]$")
+    # Unquoted words may be prose or variables, so only those with a digit are certain.
+    assigned = quoted | (before.rlike(_ASSIGNED + "$") & value.rlike("[0-9]"))
+    reference = value.rlike(r"^((?i:null|none|nil|true|false|undefined|string|str)|[$%]?[{<(].*[)>}]|\$\w+|\*+)$")
+    name = value.rlike(_NAME + "$") & F.col("after").rlike(r"^[\"'`\]]{0,2}[ \t]*[:=]")
+    call = ~quoted & value.rlike(r"^[A-Za-z_][\w.]*[(\[].*[)\]]$")
+    harmless = value.rlike(r"^([0-9_+/=-]+|[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12})$")
+    named = before.rlike(_CHECKSUM + r"""["']?\s*[:=#]?\s*["']?$""")
+    return F.when(value.rlike(PROVIDER_KEY), 1).when(reference | call | name, 0).when(assigned, 1).when(harmless | named, 0)
+
+
 def known_findings(found: DataFrame) -> DataFrame:
     """The candidates whose nature is certain, with ``is_secret`` 1 or 0."""
-    assigned = F.col("before").rlike(_CREDENTIAL + r"""["']?\s*[:=]\s*["']?$""")
-    harmless = F.col("value").rlike(r"^([0-9_+/=-]+|[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12})$")
-    named = F.col("before").rlike(_CHECKSUM + r"""["']?\s*[:=#]?\s*["']?$""")
-    secret = F.when(F.col("value").rlike(PROVIDER_KEY), 1).when(harmless | named, 0).when(assigned, 1)
-    return found.withColumn("is_secret", secret).filter("is_secret IS NOT NULL")
+    return found.withColumn("is_secret", _certain()).filter("is_secret IS NOT NULL")
 
 
 def judge(found: DataFrame, labelled: DataFrame | None = None) -> DataFrame:
     """``found`` (see ``candidates``) with ``score``, the forest's share of votes for a secret.
 
     ``labelled`` has ``FEATURES`` and ``is_secret``; by default it is
-    ``known_findings``.  At most about ``MAX_LABELLED`` of its rows are used.
+    ``known_findings``, which then keep their label as score.  At most about
+    ``MAX_LABELLED`` of its rows are used.
     If it lacks secrets or harmless findings there is nothing to tell apart,
     and every candidate gets the score of the kind that is there (0 if none).
     """
+    certain = F.lit(None) if labelled is not None else _certain()
     labelled = known_findings(found) if labelled is None else labelled
     counts = {row["is_secret"]: row["count"] for row in labelled.groupBy("is_secret").count().collect()}
     if len(counts) < 2:
@@ -132,7 +158,8 @@ def judge(found: DataFrame, labelled: DataFrame | None = None) -> DataFrame:
     forest = RandomForestClassifier(numTrees=24, maxDepth=6, seed=7, featureSubsetStrategy="sqrt")
     model = forest.fit(assembler.transform(some))
     scored = model.transform(assembler.transform(found))
-    return scored.withColumn("score", vector_to_array("probability")[1]).select(*found.columns, "score")
+    score = F.coalesce(certain.cast("double"), vector_to_array("probability")[1])
+    return scored.withColumn("score", score).select(*found.columns, "score")
 
 
 def findings(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", labelled: DataFrame | None = None) -> DataFrame:
