@@ -41,7 +41,7 @@ PATTERNS = {
     "ip": r"(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\w]|\.\d)",
     "ssn": r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])",
     "card": r"(?<![\w-])\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?![\w-])",
-    "phone": r"(?<![\w-])(?:\+\d{1,3}[ -]?)?(?:\(\d{2,4}\)|\d{2,4})[ -]\d{3,4}[ -]?\d{3,4}(?![\w-])",
+    "phone": r"(?<![\w-])(?:\+\d{1,3}[ .-]?(?:\(0\)[ ]?)?\d{1,2}|0\d)(?:[ .-]\d{2}){4}(?![\w-])|(?<![\w-])(?:\+\d{1,3}[ -]?)?(?:\(\d{2,4}\)|\d{2,4})[ -]\d{3,4}[ -]?\d{3,4}(?![\w-])",
     "name": rf"\b(?i:{'|'.join(_GROUP)})[ ][^\W\d_a-zа-яё][^\W\d_]+",
 }
 _ENTITY = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in PATTERNS.items()))
