@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -64,20 +65,26 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
 
 
+def _with_changes(docs: DataFrame, clean: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """All of ``docs`` after ``clean``, with ``changed``: whether the text is another one than before."""
+    before = F.xxhash64("text")
+    return clean(docs.withColumn("before", before)).withColumn("changed", before != F.col("before")).drop("before")
+
+
 def private_data_replaced(spark: SparkSession, folder: str) -> DataFrame:
-    """The documents that held personal data, with surrogates in its place.
+    """All documents with surrogates in place of personal data; ``changed`` tells which held any.
 
     The key comes from the environment variable SURROGATE_KEY; without one, a
     new key is drawn, so that surrogates can't be linked across runs.
     """
     key = os.environ.get("SURROGATE_KEY", "").encode()[:64] or os.urandom(32)
     docs = read(spark, folder, "documents").select("doc_id", "text")
-    return surrogates.pseudonymise(docs, key, changed_only=True)
+    return _with_changes(docs, lambda texts: surrogates.pseudonymise(texts, key))
 
 
 def repeated_passages_removed(spark: SparkSession, folder: str) -> DataFrame:
-    """The documents that repeat a passage of an earlier one, without it."""
-    return spans.without_repeats(read(spark, folder, "documents").select("doc_id", "text"), changed_only=True)
+    """All documents without passages that an earlier one has; ``changed`` tells which lost any."""
+    return _with_changes(read(spark, folder, "documents").select("doc_id", "text"), spans.without_repeats)
 
 
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
