@@ -6,6 +6,7 @@ into one task.  These operators avoid that:
 * ``leaderboard`` takes the first ``k`` rows with a top-k sort (each task keeps
   only its best ``k``), then ranks those rows.  Ranks within a sorted prefix
   equal the global ranks, because every row ranked above a kept row is kept.
+  Without ``k`` all rows are ranked, range by range (see ``ordered``).
 * ``dense_rank_bounded`` ranks a column whose values come from a small, known
   domain (such as ratings rounded to one decimal) by ranking the distinct
   values and joining the ranks back.
@@ -20,6 +21,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelframe.operators.ordered import number_rows
+
 _RANKERS = {
     "row_number": F.row_number,
     "rank": F.rank,
@@ -30,19 +33,23 @@ _RANKERS = {
 def leaderboard(
     df: DataFrame,
     order: Sequence[Column],
-    k: int,
+    k: int | None,
     method: str = "row_number",
     rank_col: str | None = None,
     tiebreak: Sequence[Column] = (),
 ) -> DataFrame:
-    """The first ``k`` rows by ``order`` then ``tiebreak``, optionally ranked.
+    """The first ``k`` rows by ``order`` then ``tiebreak``, or all rows if ``k`` is None, optionally ranked.
 
     ``rank_col`` receives ``method`` (row_number, rank or dense_rank) over
     ``order``; row_number also uses ``tiebreak`` so it is deterministic.  The
     tie-break decides which tied rows survive the cut but never changes a rank
     or dense rank.
     """
-    top = df.orderBy(*order, *tiebreak).limit(k)
+    if k is None and rank_col is not None:
+        names = {"row_number": "_row_number"} | {method: rank_col}
+        return number_rows(df, order, tiebreak, **names).select(*df.columns, rank_col)
+    top = df.orderBy(*order, *tiebreak)
+    top = top if k is None else top.limit(k)
     if rank_col is None:
         return top
     ranking = list(order) + (list(tiebreak) if method == "row_number" else [])
