@@ -8,16 +8,17 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelframe.llm import decontaminate, extract, packing, quality, secrets, simhash, spans, surrogates, toxicity, warc
-from reelframe.llm.tables import read
+from reelframe.llm import alignment, chat, decontaminate, extract, packing, quality, resampling, secrets, simhash, spans, surrogates, toxicity, warc
+from reelframe.llm.tables import read, stored
 from reelframe.runtime import work_dir
 
 VOCABULARY = "word_bpe_49k.json"
+BYTE_VOCABULARY, PIECE_VOCABULARY = "byte_bpe_50k.json", "piece_bpe_32k.model"
 
 
-def vocabulary() -> str:
-    """The tokenizer file in the folder that the environment variable TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
+def vocabulary(name: str = VOCABULARY) -> str:
+    """A tokenizer file in the folder that the environment variable TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
@@ -97,3 +98,39 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     pages = read(spark, folder, "pages")
     texts = pages.select("page_id", "url", extract.extract(F.col("html")).alias("text"))
     return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers match in every document, and how usual its matches are in all documents."""
+    files = vocabulary(BYTE_VOCABULARY), vocabulary(PIECE_VOCABULARY)
+    found = stored(alignment.aligned(read(spark, folder, "documents"), *files), "aligned-texts")
+    rated = alignment.rated(found, alignment.link_counts(found, *files))
+    counts = ("n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum")
+    return rated.select(F.col("doc_id").cast("long").alias("doc_id"), *counts, "groups_sha256")
+
+
+def importance_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's importance for the benchmark's distribution of words, and the rank of those drawn."""
+    drawn = resampling.resample(read(spark, folder, "documents"), read(spark, folder, "benchmark"))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def formatted_conversations(rows: DataFrame) -> DataFrame:
+    """Every conversation as training text, read back: its turns, what a model learns from, and the text's length.
+
+    ``rows`` has a row per turn: ``conv_id``, ``turn``, ``role`` and ``text``.
+    """
+    records = chat.canonical(chat.gather(rows, "conv_id", "turn"))
+    written = records.select("conv_id", chat.segments(F.col("turns")).alias("segments"))
+    written = written.select("conv_id", "segments", chat.formatted(F.col("segments")).alias("formatted"))
+    back = written.select("*", chat.read_turns(F.col("formatted")).alias("turns"))
+    lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
+    learned = F.array_join(chat.learned(F.col("segments")), "")
+    return back.select(
+        "conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+        F.length(learned).cast("long").alias("loss_chars"),
+        F.sha2(learned, 256).alias("loss_sha256"),
+        F.length("formatted").cast("long").alias("formatted_chars"),
+    )

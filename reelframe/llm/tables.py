@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 
 from reelframe.runtime import work_dir
@@ -29,3 +31,15 @@ def spare(df: DataFrame, name: str) -> str:
     while name.lower() in taken:
         name += "_"
     return name
+
+
+def portions(sizes: list[int], most: int) -> Iterator[slice]:
+    """Slices of neighbouring items whose sizes sum to about ``most``, each with one item at least."""
+    start = total = 0
+    for at, size in enumerate(sizes):
+        if total and total + size > most:
+            yield slice(start, at)
+            start, total = at, 0
+        total += size
+    if sizes:
+        yield slice(start, len(sizes))
