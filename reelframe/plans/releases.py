@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from reelframe.functions.money import income_amount, income_currency
+from reelframe.functions.numeric import ratio_half_up_units
 from reelframe.functions.text import contains_ci, list_items
 from reelframe.sources.catalog import analysis
 
@@ -211,3 +213,42 @@ SELECT k.week_start, CAST(k.movie_count AS BIGINT) AS movie_count, CAST(k.rated_
        CAST(k.total_votes AS BIGINT) AS total_votes, CAST(n.nearby AS BIGINT) AS nearby_movie_count
 FROM k JOIN n ON k.week_start = n.week_start
 """
+
+
+@analysis
+def studio_release_cadence(catalog):
+    """Per company, the mean and spread of days between its consecutive releases.
+
+    Films on one date are no days apart, so only a company's distinct dates are
+    ordered; their number is bounded by the calendar however many films it has.
+    Both measures come from whole sums and are null for a single film.
+    """
+    dated = catalog.movies.filter(F.col("production_company").isNotNull() & F.col("date_published").isNotNull())
+    dates = dated.groupBy("production_company", "date_published").agg(F.count(F.lit(1)).alias("films"))
+    before = F.lag("date_published").over(Window.partitionBy("production_company").orderBy("date_published"))
+    gap = F.datediff("date_published", before).cast("long")
+    sums = dates.withColumn("gap", gap).groupBy("production_company").agg(
+        F.sum("films").alias("movie_count"),
+        F.coalesce(F.sum("gap"), F.lit(0)).alias("days"),
+        F.coalesce(F.sum(F.col("gap") * F.col("gap")), F.lit(0)).alias("squares"),
+    )
+    gaps = F.col("movie_count") - 1
+    spread = F.sqrt((gaps * F.col("squares") - F.col("days") * F.col("days")).cast("double")) / gaps
+    return sums.select(
+        "production_company",
+        "movie_count",
+        ratio_half_up_units("days", gaps, 0).alias("mean_gap_days"),
+        F.when(gaps > 0, spread).alias("stddev_gap_days"),
+    )
+
+
+STUDIO_RELEASE_CADENCE_SQL = """
+WITH g AS (
+  SELECT production_company AS c,
+         date_published - lag(date_published) OVER (PARTITION BY production_company ORDER BY date_published, id) AS gap
+  FROM movies WHERE production_company IS NOT NULL AND date_published IS NOT NULL)
+SELECT c AS production_company, CAST(COUNT(*) AS BIGINT) AS movie_count,
+       CAST((2 * SUM(gap) + COUNT(gap)) // NULLIF(2 * COUNT(gap), 0) AS BIGINT) AS mean_gap_days,
+       STDDEV_POP(gap) AS stddev_gap_days
+FROM g GROUP BY c
+"""

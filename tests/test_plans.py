@@ -20,7 +20,7 @@ FORBIDDEN = {
 }
 
 # Analyses whose unpartitioned windows run over bounded inputs: k rows after a top-k
-# cut, one row per genre label, or the distinct rounded ratings.
+# cut, one row per genre label, the distinct rounded ratings, or one row per range of ordered rows.
 BOUNDED_GLOBAL_WINDOWS = {
     "top_genre",
     "top_rated_movies",
@@ -32,6 +32,7 @@ BOUNDED_GLOBAL_WINDOWS = {
     "genre_duration_running",
     "genre_duration_moving",
     "actor_ranking",
+    "market_concentration",
 }
 
 
