@@ -11,6 +11,7 @@ from __future__ import annotations
 import hashlib
 import tempfile
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
@@ -89,3 +90,26 @@ def tables_tag(spark: SparkSession, folder: str) -> str:
         else:
             seen.append(f"{status.getPath()} {status.getLen()} {status.getModificationTime()}")
     return hashlib.sha1("\n".join(sorted(seen)).encode()).hexdigest()[:12]
+
+
+def latest_version(spark: SparkSession, out: str) -> str | None:
+    """The folder that ``publish`` completed last under ``out``, if there is one."""
+    fs, path = filesystem(spark, out), hadoop_path(spark, out)
+    names = [status.getPath().getName() for status in fs.listStatus(path)] if fs.exists(path) else []
+    return max((f"{out}/{name}" for name in names if name.startswith("version-")), default=None)
+
+
+def publish(spark: SparkSession, out: str, write: Callable[[str], None]) -> str:
+    """Let ``write`` fill a folder, then show it as the latest version under ``out``; returns the new version.
+
+    All that ``write`` puts into the folder becomes visible together, by one
+    rename.  Earlier versions stay for those who are still reading them.
+    """
+    staged = f"{out}/_staging/{uuid.uuid4().hex}"
+    write(staged)
+    last = latest_version(spark, out)
+    number = int(last.rsplit("version-", 1)[1].split("-")[0]) + 1 if last else 0
+    final = f"{out}/version-{number:09d}-{uuid.uuid4().hex[:8]}"
+    if not filesystem(spark, out).rename(hadoop_path(spark, staged), hadoop_path(spark, final)):
+        raise RuntimeError(f"could not move {staged} to {final}")
+    return final

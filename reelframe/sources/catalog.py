@@ -43,8 +43,8 @@ class Catalog:
 
     @classmethod
     def from_tables(cls, tables: dict[str, DataFrame]) -> "Catalog":
-        """Build a catalogue from already constructed DataFrames."""
-        return cls(**{t: tables[t] for t in S.TABLES})
+        """Build a catalogue from already constructed DataFrames; a table that isn't given can't be used."""
+        return cls(**{t: tables.get(t) for t in S.TABLES})
 
     def table(self, name: str) -> DataFrame:
         return getattr(self, name)
