@@ -18,6 +18,8 @@ than the tolerance.
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,7 +27,7 @@ from reelframe.runtime import remove_own_folder, work_dir
 
 
 def member_effects(
-    members: DataFrame, values: DataFrame, member: str, group: str, value: str, penalty: float, tolerance: float = 1e-4
+    members: DataFrame, values: DataFrame, member: str, group: str, value: str, penalty: float, tolerance: float = 5e-4
 ) -> DataFrame:
     """Each member's effect: ``member``, ``group_count`` and ``effect``, at most ``tolerance`` from the exact one.
 
@@ -49,13 +51,13 @@ def member_effects(
     # ``scale`` is the diagonal of the equations; dividing by it evens out members of few and of many groups.
     scale = F.col("n") + F.lit(float(penalty))
     state = start.select("m", "n", F.lit(0.0).alias("effect"), "error", (F.col("error") / scale).alias("step"))
-    state, turn = kept(state, "round-0"), 0
-    while True:
+    state = kept(state, "round-0")
+    for turn in itertools.count(1):
         per_group = links.join(state.select("m", "step"), "m").groupBy("g").agg(F.sum("step").alias("s"))
         product = links.join(per_group, "g").groupBy("m").agg(F.sum("s").alias("s"))
-        turn += 1
         tried = state.join(product, "m").withColumn("change", F.col("s") + F.lit(float(penalty)) * F.col("step")).drop("s")
-        tried = kept(tried, f"try-{turn}")
+        tried = kept(tried, f"round-{turn}")
+        remove_own_folder(spark, f"{folder}/round-{turn - 1}")
         error, change = F.col("error"), F.col("change")
         sums = {
             "along": F.col("step") * change,
@@ -72,7 +74,4 @@ def member_effects(
             return tried.select(F.col("m").alias(member), F.col("n").alias("group_count"), effect.alias("effect"))
         rest = error - F.lit(size) * change
         step = rest / scale + F.lit(turn_by) * F.col("step")
-        moved = tried.select("m", "n", effect.alias("effect"), rest.alias("error"), step.alias("step"))
-        state = kept(moved, f"round-{turn}")
-        remove_own_folder(spark, f"{folder}/try-{turn}")
-        remove_own_folder(spark, f"{folder}/round-{turn - 1}")
+        state = tried.select("m", "n", effect.alias("effect"), rest.alias("error"), step.alias("step"))

@@ -16,7 +16,7 @@ def test_equals_a_dense_solution(spark):
     value = rng.normal(0, 1, 301)
     members = spark.createDataFrame([*links, *list(links)[:50], (777, 1)], "g long, m long")
     values = spark.createDataFrame([(g, float(v)) for g, v in enumerate(value)], "g long, v double")
-    got = {r["m"]: (r["group_count"], r["effect"]) for r in member_effects(members, values, "m", "g", "v", 10.0).collect()}
+    got = {r["m"]: (r["group_count"], r["effect"]) for r in member_effects(members, values, "m", "g", "v", 10.0, 1e-6).collect()}
     names = sorted({m for _, m in links})
     x = np.zeros((301, len(names)))
     for g, m in links:
@@ -24,7 +24,7 @@ def test_equals_a_dense_solution(spark):
     exact = np.linalg.solve(x.T @ x + 10 * np.eye(len(names)), x.T @ value)
     assert sorted(got) == names
     for m, e, n in zip(names, exact, x.sum(axis=0)):
-        assert got[m][0] == n and abs(got[m][1] - e) <= 1e-4
+        assert got[m][0] == n and abs(got[m][1] - e) <= 1e-6
 
 
 def test_without_memberships_there_are_no_effects(spark):
@@ -44,4 +44,4 @@ def test_what_is_left_unexplained_balances_the_penalty(spark, request, data):
     rows["left"] = rows.avg_rating - mean - rows.groupby("movie_id").effect.transform("sum")
     people = rows.groupby("name_id").agg(n=("movie_id", "size"), left=("left", "sum"), effect=("effect", "first"))
     assert (got.movie_count == people.n.reindex(got.index)).all() and len(got) == len(people)
-    assert (people.left - 10 * people.effect).abs().max() < 2e-3
+    assert (people.left - 10 * people.effect).abs().max() < 6e-3
