@@ -43,7 +43,7 @@ class WordTokenizer:
     """Encodes texts to little-endian unsigned 32-bit ids, without special tokens."""
 
     def __init__(self, path: str) -> None:
-        self._tokenizer = Tokenizer.from_file(path)
+        self._whole, self._tokenizer = Tokenizer.from_file(path), Tokenizer.from_file(path)
         self._tokenizer.normalizer = normalizers.Sequence([])
         self._model = self._tokenizer.model
         self._bytes = [n.to_bytes(4, "little") for n in range(self._tokenizer.get_vocab_size())]
@@ -58,6 +58,12 @@ class WordTokenizer:
         part: list[list[str]] = []
         chars = 0
         for text in texts:
+            if "<|" in text:
+                # Special tokens count before letters are lower-cased, so such a text is left to the tokenizer as a whole.
+                yield from self._look_up(part)
+                part, chars = [], 0
+                yield np.array(self._whole.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
+                continue
             part.append(_STOP.sub(r" \g<0>", normal(text)).replace("\n", " ").split(" "))
             chars += len(text)
             if chars > CHARS_AT_ONCE:
