@@ -16,6 +16,7 @@ from __future__ import annotations
 import math
 import random
 import re
+from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 from html.parser import HTMLParser
@@ -38,6 +39,11 @@ SIDE_WORDS = frozenset(
     "reply replies respond search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
 MAIN_WORDS = frozenset("article articlebody body content entry main post story text".split())
+#: Words that say nothing about the purpose of the name that they stand in, such as "footer-links".
+NEUTRAL_WORDS = frozenset(
+    "area bar block bottom box col column container group inner item items left link links list outer page panel posts "
+    "right row section site slot title top unit wrap wrapper".split()
+)
 
 TAGS = ("nav", "header", "footer", "aside", "form", "article", "main", "section", "p", "ul", "table", "figure", "dialog")
 SIDE_TAGS = frozenset(("nav", "header", "footer", "aside", "form", "dialog"))
@@ -62,11 +68,17 @@ class _Builder(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.root = self.node = Node("html", {}, None)
         self.hidden: list[str] = []
+        self.open: Counter[str] = Counter()
         self.links = 0
 
+    def leave(self) -> None:
+        """Go up to the parent of the present element."""
+        self.open[self.node.tag] -= 1
+        self.node = self.node.parent
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if self.hidden:
-            if tag == self.hidden[-1] and tag not in VOID:
+            if tag not in VOID:
                 self.hidden.append(tag)
         elif tag == "br":
             self.node.children.append(" ")
@@ -78,25 +90,28 @@ class _Builder(HTMLParser):
             self.root.attrs.update((k, v or "") for k, v in attrs)
         elif tag not in VOID and tag not in INLINE and tag not in ("html", "body"):
             if self.node.tag == tag and tag in ("p", "li", "td", "th", "tr", "dd", "dt", "option") or self.node.tag == "p":
-                self.node = self.node.parent
+                self.leave()
             child = Node(tag, {k: v or "" for k, v in attrs}, self.node)
             self.node.children.append(child)
             self.node = child
+            self.open[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
         if self.hidden:
-            if tag == self.hidden[-1]:
-                self.hidden.pop()
-            elif tag == "head" or tag == "body":
-                self.hidden.clear()
-        elif tag == "a":
+            if tag in self.hidden:
+                while self.hidden.pop() != tag:
+                    pass
+                return
+            # A hidden element that was never closed ends with the element around it.
+            if not self.open[tag] and tag not in ("head", "body"):
+                return
+            self.hidden.clear()
+        if tag == "a":
             self.links = 0
-        elif tag not in INLINE:
-            node = self.node
-            while node.parent and node.tag != tag:
-                node = node.parent
-            if node.parent:
-                self.node = node.parent
+        elif self.open[tag]:
+            while self.node.tag != tag:
+                self.leave()
+            self.leave()
 
     def handle_data(self, data: str) -> None:
         if not self.hidden:
@@ -124,6 +139,20 @@ def parse(html: str | None) -> list[Node]:
     return nodes
 
 
+def purposes(node: Node) -> tuple[int, int]:
+    """How many of an element's names mark it as an extra, and how many as the main part.
+
+    A name counts as a whole: "site-footer" marks an extra, while
+    "related-work" is the author's own word for a section.
+    """
+    side = main = 0
+    for name in " ".join(node.attrs.get(k, "") for k in ("class", "id", "role")).lower().split():
+        words = set(re.findall(r"[a-z]+", name))
+        side += bool(words & SIDE_WORDS) and words <= SIDE_WORDS | MAIN_WORDS | NEUTRAL_WORDS
+        main += bool(words & MAIN_WORDS) and not words & SIDE_WORDS
+    return side, main
+
+
 def describe(nodes: list[Node]) -> np.ndarray:
     """One row of features per node."""
     total, rows, place = max(nodes[0].chars, 1), [], {}
@@ -133,16 +162,16 @@ def describe(nodes: list[Node]) -> np.ndarray:
         siblings = [c for c in node.parent.children if isinstance(c, Node)] if node.parent and id(node.parent) not in place else ()
         if siblings:
             place[id(node.parent)] = {id(child): i / len(siblings) for i, child in enumerate(siblings)}
-        words = set(re.split(r"[^a-z]+", " ".join(node.attrs.get(k, "") for k in ("class", "id", "role")).lower()))
+        extra, chief = purposes(node)
         around = place[id(node.parent)] if node.parent else {}
         above = id(node.parent) if node.parent else None
-        side[id(node)] = side[above] or bool(words & SIDE_WORDS) or node.tag in SIDE_TAGS
-        main[id(node)] = main[above] or bool(words & MAIN_WORDS) or node.tag in ("article", "main")
+        side[id(node)] = side[above] or extra > 0 or node.tag in SIDE_TAGS
+        main[id(node)] = main[above] or chief > 0 or node.tag in ("article", "main")
         rows.append(
             [
                 *(node.tag == tag for tag in TAGS),
-                len(words & SIDE_WORDS),
-                len(words & MAIN_WORDS),
+                extra,
+                chief,
                 side[id(node)],
                 main[above],
                 node.depth,
@@ -207,7 +236,10 @@ def layouts(count: int, seed: int = 7) -> Iterator[str]:
             return f"<ul>{''.join(f'<li>{words(2, 20)}</li>' for _ in range(rng.randint(2, 6)))}</ul>"
         if kind < 0.14:
             return f"<table><tr><td>{words(1, 5)}</td><td>{words(1, 5)}</td></tr></table>"
-        tag = "h2" if kind < 0.24 else "blockquote" if kind < 0.3 else "div" if kind < 0.36 else "p"
+        if kind < 0.2:
+            own = f"{rng.choice(side_words)}-{rng.choice(['work', 'method', 'and-function', 'results'])}"
+            return f"<section class='{own}'><h2>{words(1, 4)}</h2><p>{words(5, 120)}</p></section>"
+        tag = "h2" if kind < 0.28 else "blockquote" if kind < 0.33 else "div" if kind < 0.39 else "p"
         return f"<{tag}>{words(1, 8) if tag == 'h2' or rng.random() < 0.25 else words(5, 120)}</{tag}>"
 
     for _ in range(count):
