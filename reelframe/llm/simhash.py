@@ -213,7 +213,8 @@ def near_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id")
         "bits", "first_id", F.coalesce("root", "bits").alias("root")
     )
     grouped = stored(grouped, "grouped-fingerprints")
-    first = grouped.groupBy("root").agg(F.min("first_id").alias("component_id"))
+    # Written before it is joined, so that a very large group's join can be split.
+    first = stored(grouped.groupBy("root").agg(F.min("first_id").alias("component_id")), "group-names")
     named = stored(grouped.join(first, "root").select("bits", "component_id"), "named-fingerprints")
     return prints.join(named, "bits").select("doc_id", F.col("bits").alias("fingerprint"), "component_id")
 
