@@ -13,6 +13,7 @@ payload are not on that chain and are dropped.
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 import re
 from collections.abc import Iterator
@@ -27,8 +28,13 @@ from reelframe.llm.tables import stored
 SEPARATOR = "\r\n\r\n"
 MIN_SHARED_BYTES = 1000
 
-#: Bounds the size of a file, which one task reads as a whole.
-RECORDS_PER_FILE = 1000
+#: One task reads a file as a whole, so files hold at most so many bytes of payload, or a single larger page.
+FILE_BYTES = 64_000_000
+#: Pages of up to this size share files; larger ones go to files with fewer records.
+USUAL_BYTES = 64_000
+
+#: A revisit's statement that its payload has the same digest as the record that it refers to.
+SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 _START = re.compile(rb"WARC/1\.\d\r\n")
 _CANDIDATE = (
@@ -42,12 +48,13 @@ def _header(name: str, value: Column) -> Column:
     return F.coalesce(F.concat(F.lit(f"{name}: "), F.regexp_replace(value.cast("string"), r"[\r\n]+", " "), F.lit("\r\n")), F.lit(""))
 
 
-def write_archives(pages: DataFrame, path: str) -> None:
+def write_archives(pages: DataFrame, path: str, compression: str = "none") -> None:
     """Write a record for each row of ``pages`` (``page_id, url, html``) to archives in the new folder ``path``.
 
     Of the pages with an equal payload of at least ``MIN_SHARED_BYTES`` bytes,
     the one with the largest id holds it; rows that repeat that id hold it too.
     The others are revisits without a payload.  A null page is an empty one.
+    ``compression`` is "none" or "gzip".
     """
     page = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"))
     page = page.withColumn("size", F.octet_length("html")).withColumn("digest", F.sha1("html"))
@@ -59,8 +66,10 @@ def write_archives(pages: DataFrame, path: str) -> None:
     record = F.concat(
         F.lit("WARC/1.1\r\n"),
         _header("WARC-Type", F.when(revisit, "revisit").otherwise("response")),
+        _header("WARC-Date", F.date_format(F.to_utc_timestamp(F.current_timestamp(), F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'")),
         _header("WARC-Record-ID", F.concat(F.lit("<urn:page:"), F.col("page_id"), F.lit(">"))),
         _header("WARC-Refers-To", F.when(revisit, F.concat(F.lit("<urn:page:"), F.col("holder"), F.lit(">")))),
+        _header("WARC-Profile", F.when(revisit, SAME_PAYLOAD)),
         _header("WARC-Target-URI", F.col("url")),
         _header("WARC-Payload-Digest", F.concat(F.lit("sha1:"), F.col("digest"))),
         F.lit("Content-Type: text/html; charset=utf-8\r\n"),
@@ -68,8 +77,14 @@ def write_archives(pages: DataFrame, path: str) -> None:
         F.lit("\r\n"),
         payload,
     )
-    writer = planned.select(record.alias("value")).write.option("lineSep", SEPARATOR)
-    writer.option("maxRecordsPerFile", RECORDS_PER_FILE).text(path)
+    largest = page.agg(F.max("size")).first()[0] or 0
+    bounds = [-1, USUAL_BYTES]
+    while bounds[-1] < largest:
+        bounds.append(bounds[-1] * 32)
+    for above, most in zip(bounds, bounds[1:]):
+        writer = planned.filter((F.col("size") > above) & (F.col("size") <= most)).select(record.alias("value")).write
+        writer = writer.mode("append").option("lineSep", SEPARATOR).option("compression", compression)
+        writer.option("maxRecordsPerFile", max(1, FILE_BYTES // most)).text(path)
 
 
 def record_candidates(path: str, data: bytes) -> Iterator[tuple]:
@@ -112,13 +127,16 @@ def read_archives(spark: SparkSession, path: str, payloads: bool = True) -> Data
     """The records of all archives in ``path``: ``page_id, url, type, refers_to, payload_bytes, payload_digest, payload``.
 
     For a revisit, ``payload`` is empty and the digest is that of the page it
-    refers to.  ``payloads=False`` leaves the payloads out.
+    refers to.  ``payloads=False`` leaves the payloads out.  Files end in
+    ``.txt`` or ``.warc``, or with ``.gz`` after that if they are compressed,
+    as a whole or record by record.  Without files there are no records.
     """
     names = [field.split()[0] for field in _CANDIDATE.split(", ")]
 
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for file, data in zip(batch["path"], batch["content"]):
+                data = gzip.decompress(data) if data.startswith(b"\x1f\x8b") else data
                 found = pd.DataFrame(record_candidates(file, data), columns=names)
                 if not payloads:
                     found["payload"] = None
@@ -128,7 +146,7 @@ def read_archives(spark: SparkSession, path: str, payloads: bool = True) -> Data
         file = file.sort_values("at")
         return file[reachable(file["at"].to_numpy(), file["next"].to_numpy())]
 
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.txt").load(path).select("path", "content")
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.{txt,warc,txt.gz,warc.gz}").load(path).select("path", "content")
     candidates = files.mapInPandas(scan, _CANDIDATE)
     return candidates.groupBy("path").applyInPandas(keep_chain, _CANDIDATE).drop("path", "at", "next")
 
@@ -141,8 +159,12 @@ def round_trip(pages: DataFrame, path: str) -> DataFrame:
     """
     write_archives(pages, path)
     records = stored(read_archives(pages.sparkSession, path, payloads=False).drop("payload", "url"), "archive-records")
-    held = records.filter("type = 'response'").groupBy("payload_digest").agg(F.max("payload_bytes").alias("full_bytes"))
-    whole = records.join(held, "payload_digest", "left")
+    # Only revisits look for their payload's size, so the many equal small pages meet no single key.
+    response = F.col("type") == "response"
+    held = records.filter(response & (F.col("payload_bytes") >= MIN_SHARED_BYTES)).groupBy("payload_digest")
+    held = stored(held.agg(F.max("payload_bytes").alias("full_bytes")), "payload-sizes")
+    revisits = records.filter(~response).join(held, "payload_digest", "left")
+    whole = revisits.unionByName(records.filter(response).withColumn("full_bytes", F.lit(None).cast("long")))
     return whole.select(
         F.col("page_id").cast("long").alias("page_id"),
         F.when(F.col("type") == "revisit", F.col("full_bytes")).otherwise(F.col("payload_bytes")).alias("payload_bytes"),
