@@ -249,7 +249,8 @@ def leaks(benchmark: DataFrame, texts: Column, text: str = "text", item_id: str
                         kept += [dict(zip(MATCHES.elementType.names, x)) for x in new.values()]
             return pd.Series(found)
 
-        return F.pandas_udf(find, MATCHES)(texts)
+        # Otherwise Spark would search a second time, to leave out empty results early.
+        return F.pandas_udf(find, MATCHES).asNondeterministic()(texts)
 
     return reduce(lambda a, b: F.concat(a, b), [search(block) for block in range(blocks)])
 
