@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelframe.plans import crew, genres, market, profiling, ratings, releases
 from reelframe.runtime import filesystem, hadoop_path, input_tag, job_dir, tables_tag
+from reelframe.sources.buckets import passing_buckets
 from reelframe.sources.catalog import Catalog
 
 # The standard analyses, answering the catalogue questions with their default parameters.
@@ -114,7 +115,11 @@ def analysis_suite_run(spark: SparkSession, folder: str, out: str | None = None)
 
     ``out`` defaults to this job's folder under the session's shared checkpoint
     folder, one for each state of the tables: an interrupted run resumes, and
-    replaced tables are analysed anew.
+    replaced tables are analysed anew.  The tables are stored in buckets by film
+    first: they are shuffled once, not again by each analysis that joins them.
     """
     out = out or f"{job_dir(spark, 'analysis_suite_run')}/{input_tag(folder)}-{tables_tag(spark, folder)}"
-    return run_suite(spark, Catalog.load(spark, folder), out)
+    if all(is_complete(spark, f"{out}/{name}") for name in STANDARD_ANALYSES):
+        return run_suite(spark, Catalog.load(spark, folder), out)
+    with passing_buckets(spark, folder) as catalog:
+        return run_suite(spark, catalog, out)

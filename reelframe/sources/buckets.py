@@ -9,12 +9,15 @@ stored.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
 from reelframe import schema as S
 from reelframe.operators.profile import row_counts
-from reelframe.runtime import input_tag, job_dir, latest_version, publish
-from reelframe.sources.catalog import Catalog
+from reelframe.runtime import filesystem, hadoop_path, input_tag, job_dir, latest_version, publish, remove_own_folder, work_dir
+from reelframe.sources.catalog import Catalog, table_path
 
 #: The column with the film's id; people have none and are stored by their own.
 BUCKET_KEYS = {table: "id" if "id" in schema.names else "movie_id" for table, schema in S.SCHEMAS.items()}
@@ -63,6 +66,24 @@ def bucketed_catalogue(spark: SparkSession, folder: str, out: str | None = None,
     return open_buckets(spark, out, buckets)
 
 
+@contextmanager
+def passing_buckets(spark: SparkSession, folder: str, bucket_bytes: int = 32 << 20) -> Iterator[Catalog]:
+    """The catalogue in ``folder`` in buckets for as long as the block runs, for many analyses of the same tables.
+
+    There is a bucket for every ``bucket_bytes`` of all tables together, so a
+    task's share stays the same however large the catalogue is.
+    """
+    paths = [table_path(folder, table) for table in S.TABLES]
+    size = sum(filesystem(spark, path).getContentSummary(hadoop_path(spark, path)).getLength() for path in paths)
+    buckets = max(spark.sparkContext.defaultParallelism, -(-size // bucket_bytes))
+    out = work_dir(spark, "buckets")
+    try:
+        store_in_buckets(Catalog.load(spark, folder), out, buckets)
+        yield open_buckets(spark, out, buckets)
+    finally:
+        remove_own_folder(spark, out)
+
+
 def catalogue_buckets(spark: SparkSession, folder: str, out: str | None = None, buckets: int = 32) -> DataFrame:
     """Store the catalogue in buckets; returns the rows that each stored table holds: ``table_name, table_rows``."""
     return row_counts(dict(bucketed_catalogue(spark, folder, out, buckets).items()))

@@ -175,6 +175,22 @@ def test_suite_writes_complete_folders_and_skips_on_restart(spark, sf001):
         assert os.path.exists(f"{out}/{name}/_SUCCESS")
 
 
+def test_suite_joins_its_tables_without_shuffling_them(spark, sf001, monkeypatch):
+    seen = []
+
+    def run(session, catalog, out):
+        joined = catalog.role_mapping.join(catalog.ratings.hint("merge"), "movie_id")
+        seen.append((joined.count(), joined._jdf.queryExecution().toString(), catalog.ratings.inputFiles()[0]))
+
+    monkeypatch.setattr(suite, "run_suite", run)
+    suite.analysis_suite_run(spark, sf001, tempfile.mkdtemp(prefix="suite-"))
+    (rows, plan, file), = seen
+    catalog = Catalog.load(spark, sf001)
+    assert rows == catalog.role_mapping.join(catalog.ratings, "movie_id").count()
+    assert "SortMergeJoin" in plan and "Exchange" not in plan
+    assert not os.path.exists(file.removeprefix("file://"))
+
+
 def test_suite_covers_the_standard_analyses():
     assert len(suite.STANDARD_ANALYSES) == 43
     assert all(callable(f) for f in suite.STANDARD_ANALYSES.values())
