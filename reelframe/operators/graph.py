@@ -2,28 +2,21 @@
 
 The graph is kept bipartite, person to film, instead of materialising every
 pair of people on a film: a film with ``c`` people costs ``c`` rows, not
-``c**2``.  Labels propagate by minimum: a film takes the smallest label of its
-people, a person the smallest label of its films; a pointer-jumping step
-(a label adopts its own label's label) shortens long chains.  Each round is a
-few joins and partially aggregated group-bys, and the labels of each round are
-written as a table in the shared checkpoint folder, so lineage stays short and
-a lost executor only repeats the current round.
-
-The memberships are the large input and every round joins them twice, once
-by node and once by group.  Two copies are therefore kept, hash-partitioned
-by node and by group, so a round shuffles only the label tables (one row per
-node) and partially aggregated group minima, never the memberships again.
-A lost cached block is rebuilt from the written membership table.  Once a
-round's labels are written, the previous round's table is no longer read and
-is removed, and so is the membership table once the rounds are done; the
-job removes only tables it wrote itself in this run.
+``c**2``.  In each round every person points to the smallest person of their
+films, the pointers are followed to their ends, and the people are merged into
+those ends.  Films left with a single end link nobody any more and drop out,
+so only the first round handles all memberships and the later ones little.
+
+Each round's tables are written to the shared checkpoint folder, so lineage
+stays short and a lost executor only repeats the current round.  Joins start
+from plain shuffles, which Spark splits where one person has very many films.
+The job removes only tables it wrote itself in this run.
 """
 
 from __future__ import annotations
 
 import itertools
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -42,14 +35,23 @@ def _cut(df: DataFrame, folder: str, name: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def _kept_by(df: DataFrame, key: str) -> DataFrame:
-    """``df`` hash-partitioned by ``key`` into the session's shuffle partition count, and kept.
+def _ends(pointers: DataFrame, folder: str) -> DataFrame:
+    """Where each node of ``pointers`` (``_n`` to a smaller ``_l``) arrives by following them to the end."""
+    for hop in itertools.count(1):
+        onward = pointers.select(F.col("_n").alias("_l"), F.col("_l").alias("_next"))
+        # Each hop doubles the distance, so long chains take few.
+        followed = pointers.join(onward, "_l", "left").select(
+            "_n", F.coalesce("_next", "_l").alias("_l"), F.col("_next").isNotNull().alias("_moved")
+        )
+        followed = _cut(followed, folder, f"ends-{hop}")
+        pointers = followed.drop("_moved")
+        if followed.filter("_moved").isEmpty():
+            return pointers
 
-    With the same partition count as the joins' shuffles, Spark reuses this
-    partitioning and moves only the other side of a join on ``key``.
-    """
-    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartition(parts, key).persist(StorageLevel.MEMORY_AND_DISK)
+
+def _linking(links: DataFrame) -> DataFrame:
+    """The smallest node of each group that has more than one."""
+    return links.groupBy("_g").agg(F.min("_n").alias("_l"), F.max("_n").alias("_last")).filter("_l < _last").drop("_last")
 
 
 def min_label_components(
@@ -62,36 +64,24 @@ def min_label_components(
     """
     spark = members.sparkSession
     folder = work_dir(spark, "components")
-    m = _cut(members.select(F.col(node).alias("_n"), F.col(group).alias("_g")).distinct(), folder, "members")
-    labels = _cut(m.select("_n").distinct().select("_n", F.col("_n").alias("_l")), folder, "labels-0")
-    by_node, by_group = _kept_by(m, "_n"), _kept_by(m, "_g")
-    try:
-        # Labels only fall, so the rounds end by themselves.
-        for i in itertools.count(1):
-            group_min = by_node.join(labels, "_n").groupBy("_g").agg(F.min("_l").alias("_gl"))
-            reached = by_group.join(group_min, "_g").groupBy("_n").agg(F.min("_gl").alias("_r"))
-            step = labels.join(reached, "_n", "left").select(
-                "_n", "_l", F.least("_l", F.coalesce("_r", "_l")).alias("_s")
-            )
-            hop = step.select(F.col("_n").alias("_h"), F.col("_s").alias("_hs"))
-            jumped = step.join(hop, step["_s"] == hop["_h"], "left").select(
-                "_n", "_l", F.least("_s", F.coalesce("_hs", "_s")).alias("_new")
-            )
-            new_labels = _cut(
-                jumped.select(
-                    "_n", F.col("_new").alias("_l"), (F.col("_new") != F.col("_l")).alias("_changed")
-                ),
-                folder,
-                f"labels-{i}",
-            )
-            labels = new_labels.drop("_changed")
-            remove_own_folder(spark, f"{folder}/labels-{i - 1}")
-            if new_labels.filter("_changed").limit(1).count() == 0:
-                break
-    finally:
-        by_node.unpersist()
-        by_group.unpersist()
-        remove_own_folder(spark, f"{folder}/members")
+    links = _cut(members.select(F.col(node).alias("_n"), F.col(group).alias("_g")).distinct(), folder, "links-0")
+    labels = links.select("_n", F.col("_n").alias("_l")).distinct()
+    # Every group with two nodes or more merges some, so the rounds end by themselves.
+    for turn in itertools.count(1):
+        passing = f"{folder}/round-{turn}"
+        smallest = _cut(_linking(links), passing, "smallest")
+        if smallest.isEmpty():
+            break
+        links = links.join(smallest, "_g")
+        pointers = links.groupBy("_n").agg(F.min("_l").alias("_l")).filter("_l < _n")
+        ends = _ends(_cut(pointers, passing, "pointers"), passing)
+        merged = links.drop("_l").join(ends, "_n", "left")
+        links = _cut(merged.select(F.coalesce("_l", "_n").alias("_n"), "_g").distinct(), folder, f"links-{turn}")
+        onward = ends.select(F.col("_n").alias("_l"), F.col("_l").alias("_end"))
+        labels = labels.join(onward, "_l", "left").select("_n", F.coalesce("_end", "_l").alias("_l"))
+        labels = _cut(labels, folder, f"labels-{turn}")
+        for done in (passing, f"{folder}/links-{turn - 1}", f"{folder}/labels-{turn - 1}"):
+            remove_own_folder(spark, done)
     sizes = labels.groupBy("_l").agg(F.count(F.lit(1)).alias("component_size"))
     return labels.join(sizes, "_l").select(
         F.col("_n").alias(node), F.col("_l").alias("component_id"), "component_size"

@@ -58,6 +58,26 @@ def test_components_of_a_small_graph(spark):
     assert got == {("b", "b", 3), ("c", "b", 3), ("d", "b", 3), ("a", "a", 1), ("e", "e", 1)}
 
 
+def test_later_rounds_only_handle_what_is_still_apart(spark, monkeypatch):
+    from reelframe.operators import graph
+
+    # A long chain, many groups around one node, and a node alone.
+    chain = [(n, f"c{min(n, m)}") for n in range(100, 140) for m in (n - 1, n + 1)]
+    hub = [(n, f"h{n}") for n in range(200, 260)] + [(1, f"h{n}") for n in range(200, 260)]
+    members = spark.createDataFrame([*chain, *hub, (500, "alone")], "n long, g string")
+    rows, cut = {}, graph._cut
+
+    def counted(df, folder, name):
+        written = cut(df, folder, name)
+        rows[name] = written.count()
+        return written
+
+    monkeypatch.setattr(graph, "_cut", counted)
+    got = {tuple(r) for r in graph.min_label_components(members, "n", "g").collect()}
+    assert got == {(n, 100, 40) for n in range(100, 140)} | {(n, 1, 61) for n in [1, *range(200, 260)]} | {(500, 500, 1)}
+    assert rows["links-1"] <= rows["links-0"] / 2 and "links-2" not in rows
+
+
 @pytest.fixture(scope="module")
 def genre_durations(sf001):
     m = pd.read_parquet(os.path.join(sf001, "movies.parquet"))[["id", "duration"]]
