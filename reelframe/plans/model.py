@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from reelframe.functions.text import list_items, strip_blank
 from reelframe.plans.genres import film_genre_arrays
+from reelframe.runtime import work_dir
 from reelframe.sources.catalog import analysis
 
 HIT_ABOVE = 8
@@ -98,7 +99,14 @@ def score_films(model: PipelineModel, features: DataFrame) -> DataFrame:
 
 @analysis
 def hit_likelihood_model(catalog):
-    """Train on every rated film and score every film of the catalogue."""
-    features = film_features(catalog)
+    """Train on every rated film and score every film of the catalogue.
+
+    Training passes over the features more than once and scoring once again,
+    so they are written first and not joined anew for each pass.
+    """
+    spark = catalog.movies.sparkSession
+    folder = work_dir(spark, "hit-features")
+    film_features(catalog).write.parquet(folder)
+    features = spark.read.parquet(folder)
     model = train_hit_model(features)
     return score_films(model, features)

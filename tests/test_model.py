@@ -19,6 +19,11 @@ def test_scores_every_film(spark, sf001):
     assert 0.0 <= bounds[0] <= bounds[1] <= 1.0
 
 
+def test_scoring_does_not_join_the_tables_again(spark, sf001):
+    scored = hit_likelihood_model(Catalog.load(spark, sf001))
+    assert "Join" not in scored._jdf.queryExecution().toString()
+
+
 def test_no_worse_than_majority_on_catalogue(spark, sf001):
     features = film_features(Catalog.load(spark, sf001)).filter(F.col("is_hit").isNotNull())
     train, test = features.randomSplit([0.8, 0.2], seed=7)
