@@ -12,6 +12,7 @@ from reelframe.operators.labels import empty_if_null, label_arrays
 from reelframe.operators.pairs import shared_group_pairs
 from reelframe.operators.profile import frequency
 from reelframe.operators.ranking import leaderboard
+from reelframe.operators.spread import tasks_for
 from reelframe.operators.windows import running_stats
 from reelframe.plans.ratings import performance_aggs, performance_cols, rated_films
 from reelframe.plans.sql import PERFORMANCE, mean_sql, ratio_sql
@@ -283,9 +284,10 @@ def genre_crossover_hits(catalog, above: float = 8, scale: int = 4):
     join at pair grain is needed; per-label rates join after aggregation, one
     row per label.
     """
-    labels = catalog.genre.filter(F.col("genre").isNotNull()).select("movie_id", "genre").distinct()
+    labels = catalog.genre.filter(F.col("genre").isNotNull()).select("movie_id", "genre")
     r = catalog.ratings.select("movie_id", F.lit(True).alias("_rated"), "avg_rating")
-    rated_labels = labels.join(r, "movie_id", "left")
+    tasks = tasks_for(labels, r)
+    rated_labels = labels.repartition(tasks, "movie_id").distinct().join(r.repartition(tasks, "movie_id"), "movie_id", "left")
     hit = F.col("avg_rating") > above
     pairs = shared_group_pairs(
         rated_labels.withColumnRenamed("genre", "genre_a"),
