@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from reelframe.operators.spread import tasks_for
+
 
 def union_all(frames: Sequence[DataFrame]) -> DataFrame:
     """Stack DataFrames with equal column names."""
@@ -102,9 +104,11 @@ def repeat_profile(df: DataFrame, key: Sequence[str], table: str) -> DataFrame:
 
     ``rows``, ``distinct_rows`` (whole rows, nulls equal), ``repeated_rows`` and
     ``key_conflicts``: key values held by two or more distinct whole rows.
-    Whole rows are first collapsed with a partially aggregated group-by, so a
-    row repeated many times never lands in one task in full.
+    The rows are dealt out by key once, to tasks of a fixed number of rows.
+    There whole rows are collapsed and then counted per key, so a row repeated
+    many times takes the memory of one.
     """
+    df = df.repartition(tasks_for(df), *key)
     whole = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
     per_key = whole.groupBy(*key).agg(
         F.sum("_copies").alias("_rows"), F.count(F.lit(1)).alias("_variants")

@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from reelframe.operators.pairs import shared_group_pairs
+from reelframe.operators.profile import repeat_profile
 from reelframe.operators.spread import tasks_for
 
 
@@ -30,3 +31,11 @@ def test_pairs_of_many_memberships_are_made_by_many_tasks(spark):
     got, tasks = _most_tasks(spark, "pairs", pairs.collect)
     assert {tuple(r) for r in got} == {(a, b, 500_000) for a in range(4) for b in range(a + 1, 4)}
     assert tasks >= 8
+
+
+def test_repeats_of_many_rows_are_counted_by_many_tasks(spark):
+    # Every key has two different rows, one of them twice.
+    rows = spark.range(1_999_998).select((F.col("id") / 3).cast("long").alias("k"), F.greatest(F.col("id") % 3, F.lit(1)).alias("v"))
+    got, tasks = _most_tasks(spark, "repeats", repeat_profile(rows, ["k"], "t").collect)
+    assert [tuple(r) for r in got] == [("t", 1_999_998, 1_333_332, 666_666, 666_666)]
+    assert tasks >= 8
