@@ -15,6 +15,7 @@ from reelframe.functions.numeric import ratio_half_up, ratio_half_up_units
 from reelframe.functions.text import contains_ci, equals_ci, strip_blank
 from reelframe.operators.labels import sorted_distinct
 from reelframe.operators.ranking import dense_rank_bounded, leaderboard, top_n_per_group, within_top_k
+from reelframe.operators.spread import tasks_for
 from reelframe.operators.windows import event_gaps
 from reelframe.plans.ratings import performance_aggs, performance_cols, wr_aggs, wr_value
 from reelframe.plans.sql import PERFORMANCE, WR, ratio_sql
@@ -582,19 +583,20 @@ def talent_hit_rate(catalog, min_movies: int = 1, above: float = 8, scale: int =
     hit.  The role is 'director' for directing credits and the acting
     category, trimmed and lower-cased so that spelling variants of one role
     merge, for acting credits; credits are distinct (person, film, role)
-    triples, so repeated credit rows count once.  Ratings join at credit
-    grain on the film, and the per-person aggregate combines partially per
-    task, so the placeholder cast member with a tenth of all credits is
-    summed map-side.  People with fewer than ``min_movies`` films in a role
+    triples, so repeated credit rows count once.  They are dealt out by film
+    once, and are told apart and meet their ratings there.  The per-person
+    aggregate combines partially per task, so the placeholder cast member with
+    a tenth of all credits is summed map-side.  People with fewer than ``min_movies`` films in a role
     are left out; ``hit_rate`` is hits over rated films, rounded half up to
     ``scale`` places.
     """
     acting = catalog.role_mapping.select("name_id", "movie_id", F.lower(strip_blank("category")).alias("role"))
     directing = catalog.director_mapping.select("name_id", "movie_id", F.lit("director").alias("role"))
-    credits = acting.unionByName(directing).distinct()
+    tasks = tasks_for(catalog.role_mapping, catalog.director_mapping)
+    credits = acting.unionByName(directing).repartition(tasks, "movie_id").distinct()
     r = catalog.ratings.select("movie_id", F.lit(True).alias("_rated"), "avg_rating", "total_votes")
     per = (
-        credits.join(r, "movie_id", "left")
+        credits.join(r.repartition(tasks, "movie_id"), "movie_id", "left")
         .groupBy("name_id", "role")
         .agg(*performance_aggs(above))
         .filter(F.col("movie_count") >= min_movies)

@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 from reelframe.operators.pairs import shared_group_pairs
 from reelframe.operators.profile import repeat_profile
 from reelframe.operators.spread import tasks_for
+from reelframe.plans.crew import talent_hit_rate
+from reelframe.sources.catalog import Catalog
 
 
 def _most_tasks(spark, name, run):
@@ -39,3 +41,26 @@ def test_repeats_of_many_rows_are_counted_by_many_tasks(spark):
     got, tasks = _most_tasks(spark, "repeats", repeat_profile(rows, ["k"], "t").collect)
     assert [tuple(r) for r in got] == [("t", 1_999_998, 1_333_332, 666_666, 666_666)]
     assert tasks >= 8
+
+
+def _large_cast(spark):
+    """500,000 films, each with the same four actors."""
+    person = F.concat(F.lit("p"), (F.col("id") % 4).cast("string"))
+    return spark.range(2_000_000).select(
+        (F.col("id") / 4).cast("long").cast("string").alias("movie_id"), person.alias("name_id"), F.lit("actor").alias("category")
+    )
+
+
+def test_many_credits_meet_their_ratings_in_many_tasks(spark):
+    cast = _large_cast(spark)
+    tables = {
+        "role_mapping": cast,
+        "director_mapping": cast.select("movie_id", "name_id").limit(0),
+        "ratings": spark.createDataFrame([("7", 9.0, 10)], "movie_id string, avg_rating double, total_votes int"),
+        "people": spark.createDataFrame([("p1", "Ann")], "id string, name string"),
+    }
+    got, tasks = _most_tasks(spark, "credits", talent_hit_rate(Catalog.from_tables(tables)).collect)
+    assert sorted((r["name_id"], r["name"], r["movie_count"], r["hit_count"]) for r in got) == [
+        (f"p{i}", "Ann" if i == 1 else None, 500_000, 1) for i in range(4)
+    ]
+    assert tasks >= 8
