@@ -16,8 +16,9 @@ def actor_costar_pairs(catalog):
     """Pairs of cast members credited on the same films, with the number of shared films.
 
     One row per pair is the result, so each film contributes its
-    ``c * (c - 1) / 2`` pairs exactly once; films with very large casts are
-    spread over many tasks (see ``shared_group_pairs``).  The hot placeholder
+    ``c * (c - 1) / 2`` pairs exactly once.  Each task pairs the casts of a
+    fixed number of credits, and films with very large casts are spread over
+    many tasks (see ``shared_group_pairs``).  The hot placeholder
     cast member concentrates no join key, since the join is on films.
     """
     cast = catalog.role_mapping.select("movie_id", "name_id")

@@ -6,6 +6,7 @@ from reelframe.operators.pairs import shared_group_pairs
 from reelframe.operators.profile import repeat_profile
 from reelframe.operators.spread import tasks_for
 from reelframe.plans.crew import talent_hit_rate
+from reelframe.plans.network import actor_costar_pairs
 from reelframe.sources.catalog import Catalog
 
 
@@ -64,3 +65,9 @@ def test_many_credits_meet_their_ratings_in_many_tasks(spark):
         (f"p{i}", "Ann" if i == 1 else None, 500_000, 1) for i in range(4)
     ]
     assert tasks >= 8
+
+
+def test_large_casts_are_paired_in_many_tasks(spark):
+    got, tasks = _most_tasks(spark, "costars", actor_costar_pairs(Catalog.from_tables({"role_mapping": _large_cast(spark)})).collect)
+    assert {tuple(r) for r in got} == {(f"p{a}", f"p{b}", 500_000) for a in range(4) for b in range(a + 1, 4)}
+    assert tasks >= 8
