@@ -28,14 +28,10 @@ def talent_rating_effect(catalog, penalty: float = 10.0):
     the mean rating plus the person's own part.  ``penalty`` counts like that
     many films without any effect, so few films move a person little.
     """
-    rated = catalog.ratings.filter(F.col("avg_rating").isNotNull()).select("movie_id", "avg_rating")
-    credits = _teams(catalog)
-    films = rated.join(credits, "movie_id", "left_semi")
-    mean = films.agg(F.avg(F.col("avg_rating").cast("double"))).first()[0] or 0.0
-    above = films.select("movie_id", (F.col("avg_rating").cast("double") - F.lit(mean)).alias("above"))
-    effects = member_effects(credits, above, "name_id", "movie_id", "above", penalty)
+    rated = catalog.ratings.select("movie_id", "avg_rating")
+    effects = member_effects(_teams(catalog), rated, "name_id", "movie_id", "avg_rating", penalty, base=None)
     return effects.select(
-        "name_id", F.col("group_count").alias("movie_count"), (F.lit(mean) + F.col("effect")).alias("adjusted_rating")
+        "name_id", F.col("group_count").alias("movie_count"), (F.col("base") + F.col("effect")).alias("adjusted_rating")
     )
 
 

@@ -45,3 +45,21 @@ def test_what_is_left_unexplained_balances_the_penalty(spark, request, data):
     people = rows.groupby("name_id").agg(n=("movie_id", "size"), left=("left", "sum"), effect=("effect", "first"))
     assert (got.movie_count == people.n.reindex(got.index)).all() and len(got) == len(people)
     assert (people.left - 10 * people.effect).abs().max() < 6e-3
+
+
+def test_a_membership_moves_few_bytes_however_many_rounds_there_are(spark):
+    def shuffled():
+        files = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+        return {f.getName(): f.length() for f in map(files.apply, range(files.size())) if f.getName().endswith(".data")}
+
+    n = 200_000
+    rows = spark.range(n).select((F.col("id") / 4).cast("long").alias("g"), F.pmod(F.xxhash64("id"), F.lit(n // 10)).alias("m"))
+    values = spark.range(n // 4).select(F.col("id").alias("g"), (F.pmod(F.xxhash64("id"), F.lit(90)) / 10).alias("v"))
+    before, limit = shuffled(), spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    # Larger tables are not broadcast.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert member_effects(rows, values, "m", "g", "v", 10.0).count() == rows.select("m").distinct().count()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert sum(size for name, size in shuffled().items() if name not in before) < 50 * n
