Compute steps that analyses share once per analysis_suite_run

Symptom: analysis_suite_run read its tables again for analyses that start from the same step, and content_shortlist repeated five whole analyses.
Evidence: on the 0.1 catalogue it read 22.9 million rows; content_shortlist alone read 3.3 million, and sorted results without a shuffle before them read their tables twice, once for the sort's sample.
Fix: the first analysis that needs a shared step (a market's hits, its cast's scores, hits by title prefix) stores the small result in the run's folder, and the others read it; the folder is removed when the run ends.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 3076 -> 2511 s, shuffle 4.20 -> 3.76 GB, spill 0.00 -> 0.00 GB, read 16.41 -> 10.53 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 11464 -> 8562 s, shuffle 25.78 -> 22.91 GB, spill 0.00 -> 0.00 GB, read 104.80 -> 67.15 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 2754 -> 2217 s, shuffle 4.17 -> 3.73 GB, spill 0.00 -> 0.00 GB, read 16.36 -> 10.50 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -20,6 +20,7 @@ from reelframe.operators.windows import event_gaps
 from reelframe.plans.ratings import performance_aggs, performance_cols, wr_aggs, wr_value
 from reelframe.plans.sql import PERFORMANCE, WR, ratio_sql
 from reelframe.sources.catalog import analysis
+from reelframe.sources.shared import shared
 
 
 def market_films(catalog, country: str | None, language: str | None, multilingual: bool = False):
@@ -165,6 +166,14 @@ WHERE rank_director <= 3
 """
 
 
+@shared
+def _market_hit_directors(catalog, country, language, genres, n, above):
+    films = market_films(catalog, country, language)
+    return genre_directors(
+        catalog, genres, n, name_col="director_name", above=above, pick_films=films, score_films=films
+    )
+
+
 @analysis
 def market_hit_directors(
     catalog,
@@ -175,10 +184,7 @@ def market_hit_directors(
     above: float = 8,
 ):
     """Top directors of the market's hits, in the labels best rated among those hits."""
-    films = market_films(catalog, country, language)
-    return genre_directors(
-        catalog, genres, n, name_col="director_name", above=above, pick_films=films, score_films=films
-    )
+    return _market_hit_directors(catalog, country, language, genres, n, above)
 
 
 MARKET_HIT_DIRECTORS_SQL = f"""
@@ -203,17 +209,23 @@ def _acting_credits(catalog, category: str):
     return catalog.role_mapping.filter(equals_ci("category", category)).select("movie_id", "name_id")
 
 
-@analysis
-def top_actors_by_median(catalog, min_median: int = 8, n: int = 10):
-    """Actor names with the most credits on films whose median rating is at least ``min_median``."""
+@shared
+def _actor_credits_by_median(catalog, min_median):
+    """Per actor name, the credits on films whose median rating is at least ``min_median``."""
     good = catalog.ratings.filter(F.col("median_rating") >= min_median).select("movie_id")
     credits = _acting_credits(catalog, "actor").join(good, "movie_id", "left_semi")
     per_id = credits.groupBy("name_id").agg(F.count(F.lit(1)).alias("_n"))
-    per_name = (
+    return (
         per_id.join(_people(catalog), "name_id", "inner")
         .groupBy("name")
         .agg(F.sum("_n").cast("long").alias("movie_count"))
     )
+
+
+@analysis
+def top_actors_by_median(catalog, min_median: int = 8, n: int = 10):
+    """Actor names with the most credits on films whose median rating is at least ``min_median``."""
+    per_name = _actor_credits_by_median(catalog, min_median)
     return leaderboard(per_name, [F.desc("movie_count")], n, tiebreak=[F.asc_nulls_first("name")])
 
 
@@ -249,6 +261,19 @@ def cast_scores(catalog, category: str, films=None, genre: str | None = None, ab
     return rows.groupBy("name_id").agg(F.count(F.lit(1)).alias("movie_count"), *wr_aggs())
 
 
+@shared
+def _market_cast(catalog, category, country, language):
+    """Name, votes, weighted rating and credits of everyone credited as ``category`` on the market's rated films."""
+    per_id = cast_scores(catalog, category, films=market_films(catalog, country, language))
+    return per_id.join(_people(catalog), "name_id", "inner").select(
+        "name_id",
+        "name",
+        F.col("total_votes").cast("long"),
+        wr_value().alias("avg_rating"),
+        "movie_count",
+    )
+
+
 @analysis
 def actor_ranking(catalog, country: str = "India"):
     """Every actor of the country's films, dense-ranked by weighted rating.
@@ -257,13 +282,7 @@ def actor_ranking(catalog, country: str = "India"):
     ranking runs over those values and is joined back, never over all actors
     in one task.
     """
-    per_id = cast_scores(catalog, "actor", films=market_films(catalog, country, None))
-    named = per_id.join(_people(catalog), "name_id", "inner").select(
-        "name",
-        F.col("total_votes").cast("long"),
-        wr_value().alias("avg_rating"),
-        "movie_count",
-    )
+    named = _market_cast(catalog, "actor", country, None)
     return dense_rank_bounded(named, "avg_rating", "actor_rank").select(
         "name", "total_votes", "avg_rating", "movie_count", "actor_rank"
     )
@@ -287,18 +306,7 @@ def top_actresses(
     catalog, country: str = "India", language: str = "Hindi", min_movies: int = 2, n: int = 5
 ):
     """Top ``n`` actresses of the market's films with at least ``min_movies`` credits."""
-    per_id = cast_scores(catalog, "actress", films=market_films(catalog, country, language))
-    named = (
-        per_id.filter(F.col("movie_count") >= min_movies)
-        .join(_people(catalog), "name_id", "inner")
-        .select(
-            "name_id",
-            "name",
-            F.col("total_votes").cast("long"),
-            wr_value().alias("avg_rating"),
-            "movie_count",
-        )
-    )
+    named = _market_cast(catalog, "actress", country, language).filter(F.col("movie_count") >= min_movies)
     top = leaderboard(
         named,
         [F.desc_nulls_last("avg_rating")],

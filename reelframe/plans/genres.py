@@ -17,6 +17,7 @@ from reelframe.operators.windows import running_stats
 from reelframe.plans.ratings import performance_aggs, performance_cols, rated_films
 from reelframe.plans.sql import PERFORMANCE, mean_sql, ratio_sql
 from reelframe.sources.catalog import analysis
+from reelframe.sources.shared import shared
 
 
 @analysis
@@ -126,6 +127,7 @@ WHERE lower(genre) = 'thriller'
 """
 
 
+@shared
 def _duration_units(catalog, scale: int = 4):
     """Per label, the mean duration as an integer in units of ``10**-scale``."""
     d = _genre_durations(catalog)

@@ -16,13 +16,13 @@ from reelframe.plans.crew import actor_ranking, market_films, market_hit_directo
 from reelframe.plans.ratings import performance_aggs, performance_cols, rated, rated_films, wr_aggs, wr_value
 from reelframe.plans.sql import INCOME_TRIMMED, PERFORMANCE, WR, ratio_sql
 from reelframe.sources.catalog import analysis
+from reelframe.sources.shared import shared
 
 _MARKET = "contains(lower(m.country), 'india') AND contains(lower(m.languages), 'hindi')"
 
 
-@analysis
-def market_genre_summary(catalog, country: str = "India", language: str = "Hindi"):
-    """Count, votes and weighted rating per label for the market's rated films."""
+@shared
+def _market_genres(catalog, country, language):
     films = market_films(catalog, country, language)
     r = catalog.ratings.select("movie_id", "avg_rating", "total_votes").join(films, "movie_id", "left_semi")
     rows = catalog.genre.select("movie_id", "genre").join(r, "movie_id", "inner")
@@ -32,7 +32,14 @@ def market_genre_summary(catalog, country: str = "India", language: str = "Hindi
         .select(
             "genre", "movie_count", F.col("total_votes").cast("long"), wr_value().alias("avg_rating")
         )
-        .orderBy(F.desc_nulls_last("total_votes"), F.desc_nulls_last("avg_rating"))
+    )
+
+
+@analysis
+def market_genre_summary(catalog, country: str = "India", language: str = "Hindi"):
+    """Count, votes and weighted rating per label for the market's rated films."""
+    return _market_genres(catalog, country, language).orderBy(
+        F.desc_nulls_last("total_votes"), F.desc_nulls_last("avg_rating")
     )
 
 
@@ -44,6 +51,7 @@ GROUP BY g.genre ORDER BY total_votes DESC NULLS LAST, avg_rating DESC NULLS LAS
 """
 
 
+@shared
 def _multilingual_hits(catalog, country, language, above):
     films = market_films(catalog, country, language, multilingual=True)
     m = catalog.movies.filter(F.col("worlwide_gross_income").isNotNull()).select(
@@ -137,6 +145,7 @@ WHERE currency = '$' AND amount IS NOT NULL ORDER BY amount DESC, id
 )
 
 
+@shared
 def _top_labels_by_rows(catalog, genres):
     counts = frequency(catalog.genre, ["genre"], "_rows")
     return leaderboard(counts, [F.desc("_rows")], genres, tiebreak=[F.asc_nulls_first("genre")])

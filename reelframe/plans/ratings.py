@@ -12,6 +12,7 @@ from reelframe.operators.profile import frequency
 from reelframe.operators.ranking import leaderboard
 from reelframe.plans.sql import WR, mean_sql, ratio_sql
 from reelframe.sources.catalog import analysis
+from reelframe.sources.shared import shared
 
 
 def rated(catalog, *movie_cols: str):
@@ -162,10 +163,15 @@ def _hits_with_prefix(catalog, predicate, above):
     return genre_rows(m.join(r, "id", "inner"), catalog)
 
 
+@shared
+def _prefix_hits(catalog, prefix, above):
+    return _hits_with_prefix(catalog, starts_with_ci("title", prefix), above)
+
+
 @analysis
 def prefix_hits(catalog, prefix: str = "The", above: float = 8):
     """Hits whose title starts with ``prefix`` (ignoring case), grouped by title and rating."""
-    rows = _hits_with_prefix(catalog, starts_with_ci("title", prefix), above)
+    rows = _prefix_hits(catalog, prefix, above)
     return (
         rows.groupBy("title", "avg_rating")
         .agg(sorted_joined(F.col("genre")).alias("genre"))
@@ -185,7 +191,7 @@ GROUP BY m.title, r.avg_rating ORDER BY avg_rating DESC
 @analysis
 def prefix_hits_by_genre(catalog, prefix: str = "The", above: float = 8):
     """Hits whose title starts with ``prefix``, one row per film and genre row."""
-    rows = _hits_with_prefix(catalog, starts_with_ci("title", prefix), above)
+    rows = _prefix_hits(catalog, prefix, above)
     return rows.select("id", "title", "genre", F.col("avg_rating").cast("double")).orderBy(
         F.desc("avg_rating")
     )
@@ -201,7 +207,7 @@ WHERE starts_with(lower(m.title), 'the') AND r.avg_rating > 8 ORDER BY avg_ratin
 @analysis
 def first_word_hits(catalog, prefix: str = "The", above: float = 8):
     """Hits whose title starts with the whole word ``prefix``; one row per film."""
-    rows = _hits_with_prefix(catalog, starts_with_word_ci("title", prefix), above)
+    rows = _prefix_hits(catalog, prefix, above).filter(starts_with_word_ci("title", prefix))
     return (
         rows.groupBy("id", "title", "avg_rating")
         .agg(sorted_joined(F.col("genre")).alias("genre"))

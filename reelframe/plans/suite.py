@@ -14,9 +14,10 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 
 from reelframe.plans import crew, genres, market, profiling, ratings, releases
-from reelframe.runtime import filesystem, hadoop_path, input_tag, job_dir, tables_tag
+from reelframe.runtime import filesystem, hadoop_path, input_tag, job_dir, remove_own_folder, tables_tag, work_dir
 from reelframe.sources.buckets import passing_buckets
 from reelframe.sources.catalog import Catalog
+from reelframe.sources.shared import SharingCatalog
 
 # The standard analyses, answering the catalogue questions with their default parameters.
 STANDARD_ANALYSES = {
@@ -96,8 +97,11 @@ def run_suite(
 
     Analyses are independent Spark jobs, so up to ``concurrency`` of them are
     submitted at once from driver threads and share the cluster's executors.
+    Steps that several of them start from are computed once for the run.
     """
     analyses = analyses or STANDARD_ANALYSES
+    steps = work_dir(spark, "shared_steps")
+    catalog = SharingCatalog(catalog, steps)
 
     def run(name: str) -> tuple[str, int]:
         final = f"{out}/{name}"
@@ -105,8 +109,11 @@ def run_suite(
             write_result(analyses[name](catalog), out, name)
         return name, spark.read.parquet(final).count()
 
-    with ThreadPoolExecutor(max_workers=concurrency) as pool:
-        counts = list(pool.map(run, analyses))
+    try:
+        with ThreadPoolExecutor(max_workers=concurrency) as pool:
+            counts = list(pool.map(run, analyses))
+    finally:
+        remove_own_folder(spark, steps)
     return spark.createDataFrame(counts, "analysis string, row_count bigint")
 
 

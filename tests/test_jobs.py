@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from reelframe import schema as S
 from reelframe.functions.numeric import ratio_half_up
-from reelframe.plans import facts, profiling, releases, suite
+from reelframe.plans import crew, facts, genres, market, profiling, ratings, releases, suite
 from reelframe.runtime import tables_tag
 from reelframe.sources import load, merge
 from reelframe.sources.catalog import Catalog, read_table
+from reelframe.sources.shared import SharingCatalog
 from reelframe.streaming import jobs
 from tests.oracle import rows, spark_rows, sql_rows
 
@@ -191,6 +192,38 @@ def test_suite_joins_its_tables_without_shuffling_them(spark, sf001, monkeypatch
     assert not os.path.exists(file.removeprefix("file://"))
 
 
+@pytest.mark.parametrize("data", ["sf001", "odd"])
+def test_analyses_of_one_run_read_shared_steps_instead_of_the_tables(spark, request, tmp_path, data):
+    catalog = Catalog.load(spark, request.getfixturevalue(data))
+    sharing = SharingCatalog(catalog, str(tmp_path))
+    first = [
+        crew.actor_ranking, crew.top_actresses, crew.market_hit_directors, crew.top_actors_by_median,
+        market.market_genre_summary, market.market_multilingual_hits, ratings.prefix_hits, genres.genre_duration_running,
+    ]
+    later = [
+        market.content_shortlist, market.market_top_grossing, crew.top_two_actors,
+        ratings.prefix_hits_by_genre, ratings.first_word_hits, genres.genre_duration_moving,
+    ]
+    for query in first + later:
+        got = query(sharing)
+        assert spark_rows(got) == spark_rows(query(catalog)), query.__name__
+        if query in later:
+            assert all(f"{tmp_path}/" in file for file in got.inputFiles()), query.__name__
+
+
+def test_suite_removes_only_the_steps_it_stored(spark, sf001):
+    seen, out = [], tempfile.mkdtemp(prefix="suite-")
+
+    def watched(catalog):
+        hits = market.market_top_grossing(catalog)
+        seen.extend(catalog.result(market._multilingual_hits.__wrapped__, "India", "Hindi", 8).inputFiles())
+        return hits
+
+    suite.run_suite(spark, Catalog.load(spark, sf001), out, {"hits": watched})
+    assert seen and not any(os.path.exists(file.removeprefix("file://")) for file in seen)
+    assert os.path.exists(f"{out}/hits/_SUCCESS")
+
+
 def test_suite_covers_the_standard_analyses():
     assert len(suite.STANDARD_ANALYSES) == 43
     assert all(callable(f) for f in suite.STANDARD_ANALYSES.values())
