Deal credits out by film once in past_rating_backtest

Symptom: past_rating_backtest wrote 380 MB of shuffle data for 0.07 GB of tables.
Evidence: directing credits, cast and labels were each shuffled by film and contributor to drop repeated rows, and again by film to meet the ratings; films were read for each of the three joins.
Fix: the three tables are stacked and shuffled by film once, in tasks of a fixed number of rows; there repeated credits are dropped and one join adds the films.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1141 -> 804 s, shuffle 3.98 -> 3.31 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.58 GB, longest task 18 -> 8 s, peak JVM execution memory of a task 638 -> 336 MB; at 6 GB of input CPU 5238 -> 3662 s, shuffle 25.24 -> 21.06 GB, spill 0.00 -> 0.00 GB, read 3.50 -> 3.50 GB, longest task 20 -> 9 s, peak JVM execution memory of a task 671 -> 604 MB; with hot keys, at 1 GB of input CPU 1025 -> 935 s, shuffle 3.94 -> 3.23 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.58 GB, longest task 17 -> 9 s, peak JVM execution memory of a task 638 -> 336 MB.

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from reelframe.functions.numeric import weighted_rating, wr_denominator, wr_numerator
 from reelframe.operators.effects import member_effects
 from reelframe.operators.profile import union_all
+from reelframe.operators.spread import tasks_for
 from reelframe.plans.sql import WR
 from reelframe.sources.catalog import analysis
 
@@ -49,21 +50,23 @@ def past_rating_backtest(catalog):
 
     Per dimension, year and band of past rating: credits, hits and mean rating
     of that year's films.  A past rating is vote-weighted over all earlier
-    years, so a film never counts for itself or for others of its year.  The
-    window runs over one row per contributor and year.
+    years, so a film never counts for itself or for others of its year.  All
+    credits are dealt out by film once, and are told apart and meet their films
+    there.  The window runs over one row per contributor and year.
     """
+    tasks = tasks_for(catalog.role_mapping, catalog.director_mapping, catalog.genre, rows_per_task=100_000)
     films = catalog.movies.filter(F.col("year").isNotNull()).select(F.col("id").alias("movie_id"), "year", "production_company")
-    films = films.join(catalog.ratings.filter(F.col("avg_rating").isNotNull()), "movie_id")
+    ratings = catalog.ratings.filter(F.col("avg_rating").isNotNull()).select("movie_id", "avg_rating", "total_votes")
+    films = films.repartition(tasks, "movie_id").join(ratings.repartition(tasks, "movie_id"), "movie_id")
     measures = ("year", "avg_rating", "total_votes")
     by = {
         "director": catalog.director_mapping.select("movie_id", F.col("name_id").alias("who")),
         "cast": catalog.role_mapping.select("movie_id", F.col("name_id").alias("who")),
         "genre": catalog.genre.select("movie_id", F.col("genre").alias("who")),
     }
-    parts = [
-        credits.filter("who IS NOT NULL").distinct().join(films, "movie_id").select(F.lit(name).alias("dimension"), "who", *measures)
-        for name, credits in by.items()
-    ]
+    credits = union_all([df.filter("who IS NOT NULL").withColumn("dimension", F.lit(name)) for name, df in by.items()])
+    credits = credits.repartition(tasks, "movie_id").distinct()
+    parts = [credits.join(films, "movie_id").select("dimension", "who", *measures)]
     studios = films.filter("production_company IS NOT NULL")
     parts.append(studios.select(F.lit("studio").alias("dimension"), F.col("production_company").alias("who"), *measures))
     per_year = union_all(parts).groupBy("dimension", "who", "year").agg(
