@@ -81,20 +81,22 @@ def key_profile(
 ) -> DataFrame:
     """Measures one foreign key: child rows, distinct keys, orphans, fan-out.
 
-    The child side is first reduced to one row per key value (partial
-    aggregation absorbs hot keys), so the join to the parent's distinct keys
-    sees at most one row per key on each side.
+    Each side is first reduced to one row per key value (partial aggregation
+    absorbs hot keys).  The two are then stacked and grouped where they lie,
+    which finds the keys on both sides without sorting them for a join.
     """
-    per_key = child.groupBy(F.col(fk).alias("_k")).agg(F.count(F.lit(1)).alias("_n"))
-    parents = parent.select(F.col(pk).alias("_k")).distinct().withColumn("_hit", F.lit(True))
-    joined = per_key.join(parents, "_k", "left")
-    return joined.agg(
+    counts = child.groupBy(F.col(fk).alias("_k")).agg(F.count(F.lit(1)).alias("_n"))
+    # A null key refers to nothing, not even to a null in the parent.
+    parents = parent.filter(F.col(pk).isNotNull()).select(F.col(pk).alias("_k")).distinct()
+    sides = counts.withColumn("_hit", F.lit(False)).unionByName(
+        parents.withColumns({"_n": F.lit(0).cast("long"), "_hit": F.lit(True)})
+    )
+    per_key = sides.groupBy("_k").agg(F.sum("_n").alias("_n"), F.max("_hit").alias("_hit"))
+    return per_key.filter("_n > 0").agg(
         F.lit(relationship).alias("relationship"),
         F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("child_rows"),
         F.count("_k").cast("long").alias("distinct_keys"),
-        F.coalesce(F.sum(F.when(F.col("_hit").isNull(), F.col("_n"))), F.lit(0))
-        .cast("long")
-        .alias("orphan_rows"),
+        F.coalesce(F.sum(F.when(~F.col("_hit"), F.col("_n"))), F.lit(0)).cast("long").alias("orphan_rows"),
         F.max(F.when(F.col("_k").isNotNull(), F.col("_n"))).cast("long").alias("max_fanout"),
     )
 
