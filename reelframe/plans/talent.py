Sum each contributor's past once in past_rating_backtest

Symptom: placing contributors in bands took more CPU time than joining their years needs; past_rating_backtest used 621 s of JVM CPU per GB.
Evidence: the rounded past rating is used several times in the choice of a band, and the plan held a separate window sum for every use.
Fix: the two window sums are columns of their own, which the rating and the bands read.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1141 -> 804 s, shuffle 3.98 -> 3.31 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.58 GB, longest task 18 -> 8 s, peak JVM execution memory of a task 638 -> 336 MB; at 6 GB of input CPU 5238 -> 3662 s, shuffle 25.24 -> 21.06 GB, spill 0.00 -> 0.00 GB, read 3.50 -> 3.50 GB, longest task 20 -> 9 s, peak JVM execution memory of a task 671 -> 604 MB; with hot keys, at 1 GB of input CPU 1025 -> 935 s, shuffle 3.94 -> 3.23 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.58 GB, longest task 17 -> 9 s, peak JVM execution memory of a task 638 -> 336 MB.

@@ -77,8 +77,9 @@ def past_rating_backtest(catalog):
         wr_denominator().alias("votes"),
     )
     earlier = Window.partitionBy("dimension", "who").orderBy("year").rowsBetween(Window.unboundedPreceding, -1)
-    past = weighted_rating(F.sum("weighted").over(earlier), F.sum("votes").over(earlier))
-    placed = per_year.withColumn("past_category", _past_category(past))
+    # Named first, or the window would sum once more for each use in the bands below.
+    sums = per_year.withColumns({f"past_{name}": F.sum(name).over(earlier) for name in ("weighted", "votes")})
+    placed = sums.withColumn("past_category", _past_category(weighted_rating(F.col("past_weighted"), F.col("past_votes"))))
     return placed.groupBy("dimension", "year", "past_category").agg(
         F.sum("credits").alias("credits"),
         F.sum("hits").alias("hits"),

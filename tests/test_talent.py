@@ -38,3 +38,8 @@ def test_backtest_deals_credits_out_by_film_once(spark, sf001):
     plan = past_rating_backtest(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     keys = re.findall(r"Exchange hashpartitioning\(([^)]*), \d+\)", plan)
     assert not [k for k in keys if "movie_id" in k and "," in k], keys
+
+
+def test_backtest_sums_each_past_once(spark, sf001):
+    plan = past_rating_backtest(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("windowspecdefinition") == 2
